@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -56,9 +57,11 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(rows, digits: int = 6):
+    """Rows as sorted tuples with floats rounded, for order-free comparison."""
     out = []
     for r in rows:
-        out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
+        out.append(tuple(round(float(v), digits) if isinstance(v, (float, Decimal)) else v
+                         for v in r))
     return sorted(out, key=repr)
 
 

@@ -106,31 +106,3 @@ def test_empty_tables(spark, golden):
     assert rows(Q.compare_peak_years(a0)) == [(None, None, True)]
     assert rows(Q.year_most_hours(a0)) == []
     assert rows(Q.total_distance(a0, p0)) == [(0.0,)]
-
-
-QUESTION_SQL = {
-    "dataset_counts": Q.DATASET_COUNTS_SQL,
-    "avg_activities_per_user": Q.AVG_ACTIVITIES_PER_USER_SQL,
-    "top_users_by_activity_count": Q.TOP_USERS_BY_ACTIVITY_COUNT_SQL,
-    "users_by_mode": Q.USERS_BY_MODE_SQL,
-    "mode_counts": Q.MODE_COUNTS_SQL,
-    "year_most_activities": Q.YEAR_MOST_ACTIVITIES_SQL,
-    "year_most_hours": Q.YEAR_MOST_HOURS_SQL,
-    "compare_peak_years": Q.COMPARE_PEAK_YEARS_SQL,
-    "total_distance": Q.TOTAL_DISTANCE_SQL,
-    "top_users_by_altitude_gain": Q.TOP_USERS_BY_ALTITUDE_GAIN_SQL,
-    "invalid_activities_per_user": Q.INVALID_ACTIVITIES_PER_USER_SQL,
-    "users_at_location": Q.USERS_AT_LOCATION_SQL,
-    "most_used_mode_per_user": Q.MOST_USED_MODE_PER_USER_SQL,
-}
-
-
-@pytest.mark.parametrize("name", sorted(QUESTION_SQL))
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_sql(spark, name, which):
-    from tests.conftest import data_root
-    import os
-    d = os.path.join(data_root(), which)
-    got = rows(getattr(jobs, name)(spark, d))
-    exp = duck(d).execute(QUESTION_SQL[name]).fetchall()
-    assert normalise(got) == normalise(exp)

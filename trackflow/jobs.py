@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackflow.operators import profiles as P
+from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
 from trackflow.sources.tables import read_store
 
@@ -67,3 +69,56 @@ def users_at_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def most_used_mode_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.most_used_mode_per_user(read_store(spark, tables_dir).activities)
+
+
+def recording_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.recording_gaps(read_store(spark, tables_dir).points)
+
+
+def split_at_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.split_at_gaps(read_store(spark, tables_dir).points)
+
+
+def backward_time_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.backward_time_steps(read_store(spark, tables_dir).points)
+
+
+def repeated_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.repeated_fixes(read_store(spark, tables_dir).points)
+
+
+def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.speed_outliers(read_store(spark, tables_dir).points)
+
+
+def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return QA.coordinate_quality(s.activities, s.points)
+
+
+def activity_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.activity_bounds(read_store(spark, tables_dir).points)
+
+
+def activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return P.activity_stats(s.activities, s.points)
+
+
+def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return P.user_summary(s.users, s.activities, s.points)
+
+
+def yearly_mode_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return P.yearly_mode_distance(s.activities, s.points)
+
+
+def monthly_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.monthly_user_activity(read_store(spark, tables_dir).activities)
+
+
+def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return P.hourly_profile(s.activities, s.points)
