@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_root, duck, normalise, rows
 from trackflow import jobs
+from trackflow.operators import ingest as I
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
@@ -38,6 +39,18 @@ REFERENCE_SQL = {
     "yearly_mode_distance": P.YEARLY_MODE_DISTANCE_SQL,
     "monthly_user_activity": P.MONTHLY_USER_ACTIVITY_SQL,
     "hourly_profile": P.HOURLY_PROFILE_SQL,
+    "scan_trajectories": I.SCAN_TRAJECTORIES_SQL,
+    "scan_labeled_ids": I.SCAN_LABELED_IDS_SQL,
+    "scan_mode_labels": I.SCAN_MODE_LABELS_SQL,
+    "build_users": I.BUILD_USERS_SQL,
+    "derive_activity_ids": I.DERIVE_ACTIVITY_IDS_SQL,
+    "oversized_files": I.OVERSIZED_FILES_SQL,
+    "build_activities": I.BUILD_ACTIVITIES_SQL,
+    "build_trackpoints": I.BUILD_TRACKPOINTS_SQL,
+    "assign_point_ids": I.ASSIGN_POINT_IDS_SQL,
+    "ingest_rejects": I.INGEST_REJECTS_SQL,
+    "late_files": I.LATE_FILES_SQL,
+    "check_integrity": I.CHECK_INTEGRITY_SQL,
 }
 
 

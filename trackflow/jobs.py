@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackflow.operators import ingest as I
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
-from trackflow.sources.tables import read_store
+from trackflow.sources import landing as L
+from trackflow.sources.tables import read_landing, read_store
 
 
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +124,56 @@ def monthly_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return P.hourly_profile(s.activities, s.points)
+
+
+def scan_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.scan_trajectories(read_landing(spark, tables_dir).plt_lines)
+
+
+def scan_labeled_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.scan_labeled_ids(read_landing(spark, tables_dir).labeled_ids)
+
+
+def scan_mode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    land = read_landing(spark, tables_dir)
+    return L.scan_mode_labels(land.label_lines, land.labeled_ids)
+
+
+def build_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    land = read_landing(spark, tables_dir)
+    return I.build_users(land.user_dirs, land.labeled_ids)
+
+
+def derive_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.derive_activity_ids(read_landing(spark, tables_dir).plt_lines)
+
+
+def oversized_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.oversized_files(read_landing(spark, tables_dir).plt_lines)
+
+
+def build_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.build_activities(read_landing(spark, tables_dir).plt_lines)
+
+
+def build_trackpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.build_trackpoints(read_landing(spark, tables_dir).plt_lines)
+
+
+def assign_point_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    points = I.track_points(read_landing(spark, tables_dir).plt_lines)
+    return I.assign_point_ids(points).select("id", "activity_id", "seq")
+
+
+def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    land = read_landing(spark, tables_dir)
+    return I.ingest_rejects(land.plt_lines, land.label_lines, land.labeled_ids)
+
+
+def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.late_files(read_landing(spark, tables_dir).plt_lines)
+
+
+def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return I.check_integrity(s.users, s.activities, s.points)
