@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import data_root, duck, normalise, rows
 from trackflow import jobs
 from trackflow.operators import ingest as I
+from trackflow.operators import labels as LB
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
@@ -51,6 +52,14 @@ REFERENCE_SQL = {
     "ingest_rejects": I.INGEST_REJECTS_SQL,
     "late_files": I.LATE_FILES_SQL,
     "check_integrity": I.CHECK_INTEGRITY_SQL,
+    "users_with_labels": LB.USERS_WITH_LABELS_SQL,
+    "user_activities": LB.USER_ACTIVITIES_SQL,
+    "match_labels": LB.MATCH_LABELS_SQL,
+    "label_coverage": LB.LABEL_COVERAGE_SQL,
+    "verify_modes": LB.VERIFY_MODES_SQL,
+    "mode_mismatches": LB.MODE_MISMATCHES_SQL,
+    "label_points_by_interval": LB.LABEL_POINTS_BY_INTERVAL_SQL,
+    "activity_label_overlaps": LB.ACTIVITY_LABEL_OVERLAPS_SQL,
 }
 
 

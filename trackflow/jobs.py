@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackflow.operators import ingest as I
+from trackflow.operators import labels as LB
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
+from trackflow.plans import load as LD
+from trackflow.plans import tables as TB
+from trackflow.session import new_work_dir
 from trackflow.sources import landing as L
 from trackflow.sources.tables import read_landing, read_store
 
@@ -177,3 +181,88 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return I.check_integrity(s.users, s.activities, s.points)
+
+
+def _label_inputs(spark: SparkSession, tables_dir: str):
+    store, land = read_store(spark, tables_dir), read_landing(spark, tables_dir)
+    labels = L.scan_mode_labels(land.label_lines, land.labeled_ids)
+    return store, land, labels
+
+
+def users_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LB.users_with_labels(read_store(spark, tables_dir).users)
+
+
+def user_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return LB.user_activities(s.users, s.activities)
+
+
+def match_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, land, labels = _label_inputs(spark, tables_dir)
+    return LB.match_labels(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
+
+
+def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, land, labels = _label_inputs(spark, tables_dir)
+    return LB.label_coverage(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
+
+
+def verify_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, land, labels = _label_inputs(spark, tables_dir)
+    return LB.verify_modes(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
+
+
+def mode_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, land, labels = _label_inputs(spark, tables_dir)
+    return LB.mode_mismatches(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
+
+
+def label_points_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, _, labels = _label_inputs(spark, tables_dir)
+    return LB.label_points_by_interval(s.activities, s.points, labels)
+
+
+def activity_label_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, _, labels = _label_inputs(spark, tables_dir)
+    return LB.activity_label_overlaps(s.activities, labels)
+
+
+def load_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load of the landing tree into a fresh folder; returns the activities."""
+    target = new_work_dir(spark, "load")
+    return LD.load_dataset(spark, read_landing(spark, tables_dir), target)
+
+
+def label_store_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relabel the stored activities into a fresh folder; returns them."""
+    target = new_work_dir(spark, "relabel")
+    return LD.label_store_activities(spark, read_store(spark, tables_dir),
+                                     read_landing(spark, tables_dir), target)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landing tree into the store, written to a fresh folder."""
+    target = new_work_dir(spark, "merge")
+    return LD.incremental_load(spark, read_store(spark, tables_dir),
+                               read_landing(spark, tables_dir), target)
+
+
+def write_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TB.write_tables(spark, read_store(spark, tables_dir))
+
+
+def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    TB.replace_table(read_store(spark, tables_dir).activities, "activities")
+    return TB.read_table(spark, "activities")
+
+
+def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    TB.create_empty_points_table(spark, "trackpoints_appended")
+    return TB.append_rows(read_store(spark, tables_dir).points, "trackpoints_appended")
+
+
+def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Round trip through an embedded in-memory Derby database; returns the points."""
+    back = TB.jdbc_roundtrip(spark, read_store(spark, tables_dir), TB.in_memory_derby_url())
+    return back["trackpoints"]
