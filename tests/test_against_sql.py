@@ -10,6 +10,7 @@ from tests.conftest import data_root, duck, normalise, rows
 from trackflow import jobs
 from trackflow.operators import ingest as I
 from trackflow.operators import labels as LB
+from trackflow.operators import places as PL
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
@@ -60,6 +61,9 @@ REFERENCE_SQL = {
     "mode_mismatches": LB.MODE_MISMATCHES_SQL,
     "label_points_by_interval": LB.LABEL_POINTS_BY_INTERVAL_SQL,
     "activity_label_overlaps": LB.ACTIVITY_LABEL_OVERLAPS_SQL,
+    "grid_cell_visits": PL.GRID_CELL_VISITS_SQL,
+    "top_cells_per_user": PL.TOP_CELLS_PER_USER_SQL,
+    "user_colocation": PL.USER_COLOCATION_SQL,
 }
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackflow.operators import approx as AP
 from trackflow.operators import ingest as I
+from trackflow.operators import places as PL
 from trackflow.operators import labels as LB
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
@@ -266,3 +268,48 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip through an embedded in-memory Derby database; returns the points."""
     back = TB.jdbc_roundtrip(spark, read_store(spark, tables_dir), TB.in_memory_derby_url())
     return back["trackpoints"]
+
+
+def grid_cell_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.grid_cell_visits(s.activities, s.points)
+
+
+def top_cells_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.top_cells_per_user(s.activities, s.points)
+
+
+def user_colocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.user_colocation(s.activities, s.points)
+
+
+def colocation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.colocation_components(s.activities, s.points)
+
+
+def place_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.place_transition_rank(s.points)
+
+
+def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.stay_points(s.activities, s.points)
+
+
+def approx_distinct_users_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return AP.approx_distinct_users_per_cell(s.activities, s.points)
+
+
+def speed_quantiles_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return AP.speed_quantiles_by_mode(s.activities, s.points)
+
+
+def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return AP.approx_top_cells(s.points)
