@@ -19,7 +19,9 @@ from trackflow.plans import load as LD
 from trackflow.plans import tables as TB
 from trackflow.session import new_work_dir
 from trackflow.sources import landing as L
-from trackflow.sources.tables import read_landing, read_store
+from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, read_landing,
+                                      read_store, table_path)
+from trackflow.streaming import jobs as SJ
 
 
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,3 +315,40 @@ def speed_quantiles_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return AP.approx_top_cells(s.points)
+
+
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema):
+    """A table of ``tables_dir`` read as a file stream (the glob also matches a folder)."""
+    return spark.readStream.schema(schema).parquet(table_path(tables_dir, name) + "*")
+
+
+def stream_user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-activity-counts")
+    source = _stream(spark, tables_dir, "geo_activities", ACTIVITIES_SCHEMA)
+    return SJ.stream_user_activity_counts(spark, source, f"{work}/sink", f"{work}/checkpoint")
+
+
+def stream_hourly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-hourly-points")
+    source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
+    return SJ.stream_hourly_points(spark, source, f"{work}/sink", f"{work}/checkpoint")
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-user-sessions")
+    source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
+    activities = read_store(spark, tables_dir).activities
+    return SJ.stream_user_sessions(spark, source, activities, f"{work}/sink",
+                                   f"{work}/checkpoint")
+
+
+def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-gap-alerts")
+    source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
+    return SJ.stream_gap_alerts(spark, source, f"{work}/sink", f"{work}/checkpoint")
+
+
+def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "stream-ingest-tracks")
+    source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
+    return SJ.stream_ingest_tracks(spark, source, f"{work}/sink", f"{work}/checkpoint")
