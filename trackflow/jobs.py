@@ -12,6 +12,7 @@ from trackflow.operators import approx as AP
 from trackflow.operators import ingest as I
 from trackflow.operators import places as PL
 from trackflow.operators import labels as LB
+from trackflow.operators import modes as MD
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
@@ -352,3 +353,8 @@ def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "stream-ingest-tracks")
     source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
     return SJ.stream_ingest_tracks(spark, source, f"{work}/sink", f"{work}/checkpoint")
+
+
+def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return MD.mode_classifier(s.activities, s.points)
