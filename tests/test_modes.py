@@ -31,9 +31,9 @@ def test_classifier_on_generated_tracks(spark):
             lat += v * step * np.cos(heading) / 111_000
             lon += v * step * np.sin(heading) / 85_000
             t += dt.timedelta(seconds=step)
-            pts.append((pid, aid, round(lat, 6), round(lon, 6), 100, 0.0, t))
+            pts.append((pid, aid, round(float(lat), 6), round(float(lon), 6), 100, 0.0, t))
             pid += 1
-        acts.append((aid, f"u{k % 20}", mode if k % 3 else mode.upper(), start, t))
+        acts.append((aid, f"u{k % 20}", str(mode) if k % 3 else str(mode).upper(), start, t))
     a = spark.createDataFrame(acts, ACTIVITIES_SCHEMA)
     p = spark.createDataFrame(pts, POINTS_SCHEMA)
     pred = MD.mode_classifier(a, p, num_trees=50)
