@@ -112,16 +112,9 @@ SESSION_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
                                T.StructField("point_count", T.LongType())])
 
 
-def merge_sessions(parts: DataFrame, gap_seconds: int = C.GAP_SECONDS) -> DataFrame:
-    """Merge session pieces: a new session starts where the gap to every earlier piece is >= gap.
-
-    Pieces (user_id, session_start, session_end, point_count) are sorted by
-    start per user; a piece opens a new session when its start is at least
-    ``gap_seconds`` after the latest end seen before it.  Points are pieces of
-    one instant, and pieces of a session are internally connected, so merging
-    pieces gives exactly the sessions of their points.
-    """
-    order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+def _merge_within(parts: DataFrame, keys: list, gap_seconds: int) -> DataFrame:
+    """Merge session pieces that fall in the same group of ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     flagged = parts.withColumn("reach", F.max("session_end").over(before))
     opens = F.when(F.col("reach").isNull()
@@ -130,11 +123,29 @@ def merge_sessions(parts: DataFrame, gap_seconds: int = C.GAP_SECONDS) -> DataFr
     numbered = (flagged.withColumn("opens", opens)
                 .withColumn("session_no", F.sum("opens").over(
                     order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return (numbered.groupBy("user_id", "session_no")
+    return (numbered.groupBy(*keys, "session_no")
             .agg(F.min("session_start").alias("session_start"),
                  F.max("session_end").alias("session_end"),
                  F.sum("point_count").cast("bigint").alias("point_count"))
-            .drop("session_no"))
+            .select("user_id", "session_start", "session_end", "point_count"))
+
+
+def merge_sessions(parts: DataFrame, gap_seconds: int = C.GAP_SECONDS) -> DataFrame:
+    """Merge session pieces: a new session starts where the gap to every earlier piece is >= gap.
+
+    Pieces (user_id, session_start, session_end, point_count) are sorted by
+    start per user; a piece opens a new session when its start is at least
+    ``gap_seconds`` after the latest end seen before it.  Points are pieces of
+    one instant, and pieces of a session are internally connected, so merging
+    pieces gives exactly the sessions of their points.
+
+    Merging first within (user, day of start) spreads a user with very many
+    points over many tasks; the pieces left are at most a few per day, and a
+    second pass per user joins sessions that cross midnight.
+    """
+    daily = _merge_within(parts.withColumn("day", F.to_date("session_start")),
+                          ["user_id", "day"], gap_seconds)
+    return _merge_within(daily, ["user_id"], gap_seconds)
 
 
 def stream_user_sessions(spark: SparkSession, points: DataFrame, activities: DataFrame,
