@@ -14,6 +14,7 @@ from trackflow.operators import places as PL
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
+from trackflow.plans import tables as TB
 
 REFERENCE_SQL = {
     "dataset_counts": Q.DATASET_COUNTS_SQL,
@@ -64,6 +65,7 @@ REFERENCE_SQL = {
     "grid_cell_visits": PL.GRID_CELL_VISITS_SQL,
     "top_cells_per_user": PL.TOP_CELLS_PER_USER_SQL,
     "user_colocation": PL.USER_COLOCATION_SQL,
+    "run_sql": TB.RUN_SQL_SQL,
 }
 
 

@@ -358,3 +358,15 @@ def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return MD.mode_classifier(s.activities, s.points)
+
+
+RUN_SQL_DEFAULT = """
+SELECT a.user_id, count(DISTINCT a.id) AS activity_count, count(p.id) AS point_count
+FROM activities a LEFT JOIN trackpoints p ON p.activity_id = a.id
+GROUP BY a.user_id
+"""
+
+
+def run_sql(spark: SparkSession, tables_dir: str, query: str = RUN_SQL_DEFAULT) -> DataFrame:
+    """Ad-hoc Spark SQL over the stored tables as views users, activities and trackpoints."""
+    return TB.run_sql(spark, read_store(spark, tables_dir), query)
