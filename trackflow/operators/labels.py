@@ -49,13 +49,18 @@ def first_label_per_interval(labels: DataFrame) -> DataFrame:
 
 def match_labels(users: DataFrame, activities: DataFrame, labels: DataFrame,
                  label_lines: DataFrame, labeled_ids: DataFrame) -> DataFrame:
-    """For each activity of a labelled user, the label with exactly its interval."""
+    """For each activity of a labelled user, the label with exactly its interval.
+
+    The equi-join is on (user, start, end), so a user with very many
+    activities still spreads over many join keys; only the matches, at most
+    one per label interval, are then restricted to labelled users.
+    """
     owners = labelled_users(users, label_lines, labeled_ids)
-    acts = (activities.join(owners, "user_id", "left_semi")
-            .select(F.col("id").alias("activity_id"), "user_id", "start_date_time",
-                    "end_date_time"))
+    acts = activities.select(F.col("id").alias("activity_id"), "user_id", "start_date_time",
+                             "end_date_time")
     return (acts.join(first_label_per_interval(labels),
                       ["user_id", "start_date_time", "end_date_time"])
+            .join(owners, "user_id", "left_semi")
             .select("activity_id", "user_id", "label_mode"))
 
 
@@ -75,15 +80,24 @@ def label_coverage(users: DataFrame, activities: DataFrame, labels: DataFrame,
 
 def verify_modes(users: DataFrame, activities: DataFrame, labels: DataFrame,
                  label_lines: DataFrame, labeled_ids: DataFrame) -> DataFrame:
-    """One row: activities of labelled users whose stored mode equals the match, and all."""
+    """One row: activities of labelled users whose stored mode equals the match, and all.
+
+    ``total`` counts activities per user with partial aggregation before the
+    per-user rows meet the labelled users; ``correct`` only touches matches.
+    """
     owners = labelled_users(users, label_lines, labeled_ids)
+    per_user = (activities.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+                .join(owners, "user_id", "left_semi")
+                .select("n", F.lit(0).alias("ok")))
     matches = match_labels(users, activities, labels, label_lines, labeled_ids)
-    acts = (activities.join(owners, "user_id", "left_semi")
-            .select(F.col("id").alias("activity_id"), "transportation_mode"))
-    return (acts.join(matches.select("activity_id", "label_mode"), "activity_id", "left")
-            .agg(F.count_if(F.col("label_mode") == F.col("transportation_mode"))
-                 .cast("bigint").alias("correct"),
-                 F.count(F.lit(1)).cast("bigint").alias("total")))
+    stored = activities.select(F.col("id").alias("activity_id"), "transportation_mode")
+    judged = (matches.join(stored, "activity_id")
+              .select(F.lit(0).cast("long").alias("n"),
+                      F.when(F.col("label_mode") == F.col("transportation_mode"), 1)
+                      .otherwise(0).alias("ok")))
+    return per_user.unionByName(judged).agg(
+        F.coalesce(F.sum("ok"), F.lit(0)).cast("bigint").alias("correct"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"))
 
 
 def mode_mismatches(users: DataFrame, activities: DataFrame, labels: DataFrame,
