@@ -237,16 +237,28 @@ def _stay_finder(dist_m: float, min_seconds: float, radius_m: float):
         times = track["date_time"].to_numpy()
         secs = times.astype("datetime64[s]").astype("int64")
         n = len(ids)
+        cos_lat = np.cos(lat)
+
+        def last_within(i: int) -> int:
+            """Index of the last point j such that points i..j are all within dist_m of i."""
+            start, width = i + 1, 16
+            while start < n:
+                stop = min(n, start + width)
+                dphi = lat[start:stop] - lat[i]
+                dlmb = lon[start:stop] - lon[i]
+                h = (np.sin(dphi / 2) ** 2
+                     + cos_lat[i] * cos_lat[start:stop] * np.sin(dlmb / 2) ** 2)
+                dist = 2 * radius_m * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+                beyond = np.flatnonzero(dist > dist_m)
+                if beyond.size:
+                    return start + int(beyond[0]) - 1
+                start, width = stop, width * 2
+            return n - 1
+
         rows = []
         i = 0
         while i < n:
-            dphi = lat[i + 1:] - lat[i]
-            dlmb = lon[i + 1:] - lon[i]
-            h = (np.sin(dphi / 2) ** 2
-                 + np.cos(lat[i]) * np.cos(lat[i + 1:]) * np.sin(dlmb / 2) ** 2)
-            dist = 2 * radius_m * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
-            beyond = np.flatnonzero(dist > dist_m)
-            j = i + (int(beyond[0]) if beyond.size else n - 1 - i)
+            j = last_within(i)
             if secs[j] - secs[i] >= min_seconds:
                 rows.append((int(ids[i]), int(ids[j]), j - i + 1,
                              float(lat_deg[i:j + 1].mean()), float(lon_deg[i:j + 1].mean()),
