@@ -370,3 +370,13 @@ GROUP BY a.user_id
 def run_sql(spark: SparkSession, tables_dir: str, query: str = RUN_SQL_DEFAULT) -> DataFrame:
     """Ad-hoc Spark SQL over the stored tables as views users, activities and trackpoints."""
     return TB.run_sql(spark, read_store(spark, tables_dir), query)
+
+
+def od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.od_flows(s.activities, s.points)
+
+
+def daily_user_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return P.daily_user_distance(s.activities, s.points)

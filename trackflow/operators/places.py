@@ -319,3 +319,37 @@ SELECT x.user_id AS user_a, y.user_id AS user_b, count(*) AS shared_slots
 FROM s x JOIN s y ON x.a = y.a AND x.b = y.b AND x.h = y.h AND x.user_id < y.user_id
 GROUP BY 1, 2
 """
+
+
+def od_flows(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """Origin-destination flows: activities per (first cell, last cell) of their tracks.
+
+    First and last points in track order come from ``min_by`` / ``max_by`` on
+    the point id, a partial aggregate per activity with no window.
+    """
+    ends = (points.groupBy("activity_id")
+            .agg(F.min_by(F.struct("lat", "lon"), "id").alias("o"),
+                 F.max_by(F.struct("lat", "lon"), "id").alias("d")))
+    cells = ends.select("activity_id",
+                        grid_cell(F.col("o.lat")).alias("origin_lat"),
+                        grid_cell(F.col("o.lon")).alias("origin_lon"),
+                        grid_cell(F.col("d.lat")).alias("dest_lat"),
+                        grid_cell(F.col("d.lon")).alias("dest_lon"))
+    return (cells.join(_owners(activities), "activity_id")
+            .groupBy("origin_lat", "origin_lon", "dest_lat", "dest_lon")
+            .agg(F.count(F.lit(1)).alias("activity_count"),
+                 F.count_distinct("user_id").alias("user_count")))
+
+
+OD_FLOWS_SQL = """
+WITH e AS (
+    SELECT activity_id, arg_min(lat, id) AS olat, arg_min(lon, id) AS olon,
+           arg_max(lat, id) AS dlat, arg_max(lon, id) AS dlon
+    FROM geo_points GROUP BY activity_id)
+SELECT CAST(round_even(olat * 1000, 0) AS BIGINT) AS origin_lat,
+       CAST(round_even(olon * 1000, 0) AS BIGINT) AS origin_lon,
+       CAST(round_even(dlat * 1000, 0) AS BIGINT) AS dest_lat,
+       CAST(round_even(dlon * 1000, 0) AS BIGINT) AS dest_lon,
+       count(*) AS activity_count, count(DISTINCT a.user_id) AS user_count
+FROM e JOIN geo_activities a ON a.id = e.activity_id GROUP BY 1, 2, 3, 4
+"""

@@ -184,3 +184,40 @@ SELECT CAST(hour(p.date_time) AS INTEGER) AS hour, count(*) AS point_count,
        count(DISTINCT p.activity_id) AS activity_count, count(DISTINCT a.user_id) AS user_count
 FROM geo_points p LEFT JOIN geo_activities a ON a.id = p.activity_id GROUP BY 1
 """
+
+
+def daily_user_distance(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """Per user and calendar day: kilometres travelled, points and activities.
+
+    A pair's distance counts on the day of its later point; points count on
+    their own day.  Pairs are reduced per (activity, day) right after the
+    window, so only those rows meet the activities table.
+    """
+    pairs = with_previous(points.select("id", "activity_id", "lat", "lon", "date_time"),
+                          "lat", "lon")
+    per_activity_day = (pairs.groupBy("activity_id", F.to_date("date_time").alias("day"))
+                        .agg(F.coalesce(F.sum(pair_distance()), F.lit(0.0)).alias("km"),
+                             F.count(F.lit(1)).alias("points")))
+    owners = activities.select(F.col("id").alias("activity_id"), "user_id")
+    return (per_activity_day.join(owners, "activity_id")
+            .groupBy("user_id", "day")
+            .agg(F.sum("km").alias("total_km"),
+                 F.sum("points").cast("bigint").alias("point_count"),
+                 F.count(F.lit(1)).alias("activity_count")))
+
+
+DAILY_USER_DISTANCE_SQL = """
+WITH o AS (
+    SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY id) AS k FROM geo_points),
+p AS (
+    SELECT b.activity_id, CAST(b.date_time AS DATE) AS day,
+        CASE WHEN a.id IS NOT NULL THEN
+        2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+            + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))
+        END AS km
+    FROM o b LEFT JOIN o a ON a.activity_id = b.activity_id AND a.k = b.k - 1),
+d AS (SELECT activity_id, day, coalesce(sum(km), 0.0) AS km, count(*) AS n FROM p GROUP BY 1, 2)
+SELECT ac.user_id, d.day, sum(d.km) AS total_km, sum(d.n)::BIGINT AS point_count,
+       count(*) AS activity_count
+FROM d JOIN geo_activities ac ON ac.id = d.activity_id GROUP BY 1, 2
+"""
