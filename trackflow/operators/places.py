@@ -158,9 +158,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     """
     edges = edges.select("src", "dst", "weight").checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    # the links are partitioned once by node, so each round moves only the ranks
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = (edges.join(out_weight, "src")
              .select(F.col("src").alias("node"), "dst",
                      (F.col("weight") / F.col("out_w")).alias("share"))
+             .repartition(parts, "node")
              .checkpoint())
     nodes = (edges.select(F.col("src").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
