@@ -98,9 +98,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     the loop stops when no label changes.  Labels are checkpointed each round
     to keep the plan short.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src") != F.col("dst")).distinct()
+            .repartition(parts, "src")
             .checkpoint())
     labels = (both.select(F.col("src").alias("node")).distinct()
               .withColumn("label", F.col("node")).checkpoint())
