@@ -68,6 +68,8 @@ REFERENCE_SQL = {
     "run_sql": TB.RUN_SQL_SQL,
     "od_flows": PL.OD_FLOWS_SQL,
     "daily_user_distance": P.DAILY_USER_DISTANCE_SQL,
+    "user_home_cell": PL.USER_HOME_CELL_SQL,
+    "dwell_time_per_cell": PL.DWELL_TIME_PER_CELL_SQL,
 }
 
 

@@ -380,3 +380,13 @@ def od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_user_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return P.daily_user_distance(s.activities, s.points)
+
+
+def user_home_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.user_home_cell(s.activities, s.points)
+
+
+def dwell_time_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = read_store(spark, tables_dir)
+    return PL.dwell_time_per_cell(s.activities, s.points)

@@ -358,3 +358,73 @@ SELECT CAST(round_even(olat * 1000, 0) AS BIGINT) AS origin_lat,
        count(*) AS activity_count, count(DISTINCT a.user_id) AS user_count
 FROM e JOIN geo_activities a ON a.id = e.activity_id GROUP BY 1, 2, 3, 4
 """
+
+
+def user_home_cell(activities: DataFrame, points: DataFrame, night_end_hour: int = 6) -> DataFrame:
+    """Each user's most frequent cell between midnight and ``night_end_hour``.
+
+    Ties go to the smaller cell_lat, then cell_lon.  share is the cell's part
+    of the user's night points.  The choice is a ``max_by`` inside one
+    group-by, so a user with very many cells is reduced by partial
+    aggregation rather than sorted in one window.
+    """
+    night = points.filter(F.hour("date_time") < night_end_hour)
+    counts = user_cell_counts(activities, night)
+    rank_key = F.struct(F.col("point_count"), -F.col("cell_lat"), -F.col("cell_lon"))
+    best = (counts.groupBy("user_id")
+            .agg(F.max_by(F.struct("cell_lat", "cell_lon", "point_count"), rank_key).alias("b"),
+                 F.sum("point_count").alias("night_points")))
+    return best.select("user_id", F.col("b.cell_lat").alias("cell_lat"),
+                       F.col("b.cell_lon").alias("cell_lon"),
+                       F.col("b.point_count").alias("point_count"),
+                       F.col("night_points").cast("bigint").alias("night_points"),
+                       (F.col("b.point_count") / F.col("night_points")).alias("share"))
+
+
+def dwell_time_per_cell(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """Seconds spent per cell: forward time steps of consecutive points in the same cell.
+
+    Steps are summed per (activity, cell) right after the window; only those
+    rows meet the activities table for the user counts.
+    """
+    cells = with_cells(points.select("id", "activity_id", "lat", "lon", "date_time"))
+    pairs = with_previous(cells, "cell_lat", "cell_lon", "date_time")
+    step = F.timestamp_diff("SECOND", F.col("prev_date_time"), F.col("date_time"))
+    stayed = (pairs.filter((F.col("prev_cell_lat") == F.col("cell_lat"))
+                           & (F.col("prev_cell_lon") == F.col("cell_lon")) & (step > 0))
+              .groupBy("activity_id", "cell_lat", "cell_lon")
+              .agg(F.sum(step).alias("seconds")))
+    return (stayed.join(_owners(activities), "activity_id", "left")
+            .groupBy("cell_lat", "cell_lon")
+            .agg(F.sum("seconds").cast("bigint").alias("dwell_seconds"),
+                 F.count_distinct("activity_id").alias("activity_count"),
+                 F.count_distinct("user_id").alias("user_count")))
+
+
+USER_HOME_CELL_SQL = """
+WITH c AS (
+    SELECT a.user_id, CAST(round_even(p.lat * 1000, 0) AS BIGINT) AS cell_lat,
+           CAST(round_even(p.lon * 1000, 0) AS BIGINT) AS cell_lon, count(*) AS point_count
+    FROM geo_points p JOIN geo_activities a ON a.id = p.activity_id
+    WHERE hour(p.date_time) < 6 GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id
+                                   ORDER BY point_count DESC, cell_lat, cell_lon) AS k,
+             sum(point_count) OVER (PARTITION BY user_id) AS night_points FROM c)
+SELECT user_id, cell_lat, cell_lon, point_count, night_points::BIGINT AS night_points,
+       point_count / night_points AS share
+FROM r WHERE k = 1
+"""
+
+DWELL_TIME_PER_CELL_SQL = """
+WITH o AS (
+    SELECT *, CAST(round_even(lat * 1000, 0) AS BIGINT) AS cl,
+           CAST(round_even(lon * 1000, 0) AS BIGINT) AS cn,
+           row_number() OVER (PARTITION BY activity_id ORDER BY id) AS k FROM geo_points),
+s AS (
+    SELECT b.activity_id, b.cl, b.cn, date_diff('second', a.date_time, b.date_time) AS step
+    FROM o b JOIN o a ON a.activity_id = b.activity_id AND a.k = b.k - 1
+    WHERE a.cl = b.cl AND a.cn = b.cn AND b.date_time > a.date_time)
+SELECT s.cl AS cell_lat, s.cn AS cell_lon, sum(s.step)::BIGINT AS dwell_seconds,
+       count(DISTINCT s.activity_id) AS activity_count, count(DISTINCT ac.user_id) AS user_count
+FROM s LEFT JOIN geo_activities ac ON ac.id = s.activity_id GROUP BY 1, 2
+"""
