@@ -1,4 +1,4 @@
-"""The standard questions: hand-built tracks with known answers, and SQL checks."""
+"""The standard questions on hand-built tracks with known answers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tests.conftest import duck, normalise, rows
-from trackflow import jobs
+from tests.conftest import rows
 from trackflow.operators import questions as Q
 from trackflow.sources.tables import ACTIVITIES_SCHEMA, POINTS_SCHEMA, USERS_SCHEMA
 
