@@ -70,6 +70,7 @@ REFERENCE_SQL = {
     "daily_user_distance": P.DAILY_USER_DISTANCE_SQL,
     "user_home_cell": PL.USER_HOME_CELL_SQL,
     "dwell_time_per_cell": PL.DWELL_TIME_PER_CELL_SQL,
+    "label_segments": LB.LABEL_SEGMENTS_SQL,
 }
 
 

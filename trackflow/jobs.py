@@ -390,3 +390,8 @@ def user_home_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dwell_time_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = read_store(spark, tables_dir)
     return PL.dwell_time_per_cell(s.activities, s.points)
+
+
+def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, _, labels = _label_inputs(spark, tables_dir)
+    return LB.label_segments(s.activities, s.points, labels)

@@ -10,9 +10,11 @@ many join keys instead of one hot key per user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackflow.functions.tracks import pair_distance, track_order
+
 from trackflow.sources.landing import label_files
 
 
@@ -251,3 +253,72 @@ WHERE a.end_date_time >= a.start_date_time AND l.end_date_time >= l.start_date_t
   AND date_diff('second', greatest(a.start_date_time, l.start_date_time),
                 least(a.end_date_time, l.end_date_time)) > 0
 """)
+
+
+def label_segments(activities: DataFrame, points: DataFrame, labels: DataFrame) -> DataFrame:
+    """Cut each activity into runs of consecutive points covered by the same label line.
+
+    A point's label is the one ``label_points_by_interval`` gives it (NULL when
+    no label covers it).  A piece is a maximal run of consecutive points (track
+    order) with the same label line; its distance sums the pairs inside it.
+    Columns: activity_id, piece_no, line_no, mode, first_point_id,
+    last_point_id, point_count, start_time, end_time, distance_km.
+    """
+    cover = label_points_by_interval(activities, points, labels)
+    stored = activities.select(F.col("id").alias("activity_id"))
+    located = (points.select("id", "activity_id", "lat", "lon", "date_time")
+               .join(stored, "activity_id", "left_semi")
+               .join(cover.select(F.col("point_id").alias("id"), "activity_id", "mode", "line_no"),
+                     ["activity_id", "id"], "left"))
+    order = track_order()
+    marked = located.select(
+        "*", F.lag("line_no").over(order).alias("prev_line_no"),
+        F.lag("id").over(order).alias("prev_id"),
+        F.lag("lat").over(order).alias("prev_lat"), F.lag("lon").over(order).alias("prev_lon"))
+    opens = F.col("prev_id").isNull() | ~F.col("line_no").eqNullSafe(F.col("prev_line_no"))
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = (marked.withColumn("opens", opens)
+              .withColumn("piece_no", F.sum(F.col("opens").cast("int")).over(running))
+              .withColumn("km", F.when(~F.col("opens"), pair_distance())))
+    return (pieces.groupBy("activity_id", "piece_no")
+            .agg(F.first("line_no").alias("line_no"), F.first("mode").alias("mode"),
+                 F.min("id").alias("first_point_id"), F.max("id").alias("last_point_id"),
+                 F.count(F.lit(1)).alias("point_count"),
+                 F.min_by("date_time", "id").alias("start_time"),
+                 F.max_by("date_time", "id").alias("end_time"),
+                 F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"))
+            .select("activity_id", F.col("piece_no").cast("int"), F.col("line_no").cast("int"),
+                    "mode", "first_point_id", "last_point_id", "point_count", "start_time",
+                    "end_time", "distance_km"))
+
+
+LABEL_SEGMENTS_SQL = _with_labels("""
+, cover AS (
+    SELECT p.id, arg_min(l.mode, l.line_no) AS mode, CAST(min(l.line_no) AS INTEGER) AS line_no
+    FROM geo_points p JOIN geo_activities a ON a.id = p.activity_id
+    JOIN labels l ON l.user_id = a.user_id
+      AND p.date_time BETWEEN l.start_date_time AND l.end_date_time
+    GROUP BY p.id),
+o AS (
+    SELECT p.*, c.mode, c.line_no,
+           lag(c.line_no) OVER w AS prev_line_no, lag(p.id) OVER w AS prev_id,
+           lag(p.lat) OVER w AS prev_lat, lag(p.lon) OVER w AS prev_lon
+    FROM geo_points p JOIN geo_activities a ON a.id = p.activity_id
+    LEFT JOIN cover c ON c.id = p.id
+    WINDOW w AS (PARTITION BY p.activity_id ORDER BY p.id)),
+f AS (
+    SELECT *, prev_id IS NULL OR line_no IS DISTINCT FROM prev_line_no AS opens FROM o),
+n AS (
+    SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END) OVER (PARTITION BY activity_id ORDER BY id
+                                                          ROWS UNBOUNDED PRECEDING) AS piece_no,
+           CASE WHEN NOT opens THEN 2 * 6371.0088 * asin(sqrt(least(1.0,
+               pow(sin(radians(lat - prev_lat) / 2), 2)
+               + cos(radians(prev_lat)) * cos(radians(lat)) * pow(sin(radians(lon - prev_lon) / 2), 2))))
+           END AS km
+    FROM f)
+SELECT activity_id, CAST(piece_no AS INTEGER) AS piece_no, any_value(line_no) AS line_no,
+       any_value(mode) AS mode, min(id) AS first_point_id, max(id) AS last_point_id,
+       count(*) AS point_count, arg_min(date_time, id) AS start_time,
+       arg_max(date_time, id) AS end_time, coalesce(sum(km), 0.0) AS distance_km
+FROM n GROUP BY activity_id, piece_no
+""")
