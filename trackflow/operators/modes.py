@@ -89,7 +89,8 @@ def mode_classifier(activities: DataFrame, points: DataFrame, num_trees: int = 2
     out for evaluation.  Returns activity_id and predicted_mode, always one of
     the training modes; no rows when there is nothing to learn from.
     """
-    features = motion_features(points)
+    stored = activities.select(F.col("id").alias("activity_id"))
+    features = motion_features(points.join(stored, "activity_id", "left_semi"))
     labels = (activities.filter(F.col("transportation_mode").isNotNull())
               .select(F.col("id").alias("activity_id"),
                       F.lower("transportation_mode").alias("mode")))

@@ -142,7 +142,7 @@ def cell_transitions(points: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-              max_rounds: int = 2000, rounds_per_job: int = 10) -> DataFrame:
+              max_rounds: int = 2000, rounds_per_job: int = 20) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport and dangling mass.
 
     ``edges``: src, dst (any comparable node key) and weight.  Returns the
