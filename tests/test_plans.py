@@ -27,7 +27,7 @@ def odd_dir():
 
 
 def table_rows(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
 
 
 def test_load_dataset_matches_sql_and_is_repeatable(spark, odd_dir):
@@ -40,7 +40,7 @@ def test_load_dataset_matches_sql_and_is_repeatable(spark, odd_dir):
     LD.load_dataset(spark, landing, target)
     second = {t: table_rows(spark, f"{target}/{t}") for t in ("users", "activities", "trackpoints")}
     assert first == second
-    ids = [r[0] for r in first["trackpoints"]]
+    ids = sorted(r[0] for r in first["trackpoints"])
     assert ids == list(range(1, len(ids) + 1))
     checks = dict(table_rows(spark, f"{target}/integrity"))
     assert set(checks.values()) == {0} and len(checks) == 7
@@ -155,3 +155,16 @@ def test_run_sql_over_store(spark, odd_dir):
     got = TB.run_sql(spark, store, "SELECT count(*) FROM activities WHERE user_id = :u",
                      {"u": "068"}).collect()[0][0]
     assert got == store.activities.filter("user_id = '068'").count()
+
+
+def test_incremental_load_after_a_stop_equals_a_clean_run(spark, odd_dir):
+    store, landing = read_store(spark, odd_dir), read_landing(spark, odd_dir)
+    clean = fresh_dir()
+    LD.incremental_load(spark, store, landing, clean)
+    stopped = fresh_dir()
+    # what a run stopped midway leaves: users written, points half written, no activities
+    store.users.write.parquet(f"{stopped}/users")
+    store.points.limit(100).write.parquet(f"{stopped}/trackpoints")
+    LD.incremental_load(spark, store, landing, stopped)
+    for table in ("users", "activities", "trackpoints", "ingest_rejects"):
+        assert table_rows(spark, f"{stopped}/{table}") == table_rows(spark, f"{clean}/{table}")
