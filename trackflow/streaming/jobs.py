@@ -91,13 +91,14 @@ def stream_hourly_points(spark: SparkSession, points: DataFrame, sink: str,
                          checkpoint: str) -> DataFrame:
     """Points per event-time hour, however late a point arrives.
 
-    No watermark is set, so no late row is ever dropped; the state holds one
-    counter per hour that has points, which grows with the time span covered,
-    not with the number of points.
+    A tumbling event-time window of one hour.  No watermark is set, so no late
+    row is ever dropped; the state holds one counter per hour that has points,
+    which grows with the time span covered, not with the number of points.
     """
-    hourly = (points.groupBy(F.date_trunc("hour", "date_time").cast("timestamp_ntz")
-                             .alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("point_count")))
+    hourly = (points.groupBy(F.window("date_time", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("point_count"))
+              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                      "point_count"))
     _run(hourly.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
          .foreachBatch(lambda df, bid: write_batch(df, sink, bid)))
