@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import data_root, duck, normalise, rows
 from trackflow import jobs
+from trackflow.operators import approx as AP
 from trackflow.operators import ingest as I
 from trackflow.operators import labels as LB
 from trackflow.operators import places as PL
@@ -71,6 +72,11 @@ REFERENCE_SQL = {
     "user_home_cell": PL.USER_HOME_CELL_SQL,
     "dwell_time_per_cell": PL.DWELL_TIME_PER_CELL_SQL,
     "label_segments": LB.LABEL_SEGMENTS_SQL,
+    "write_tables": TB.WRITE_TABLES_SQL,
+    "read_table": TB.READ_TABLE_SQL,
+    "append_rows": TB.APPEND_ROWS_SQL,
+    "jdbc_roundtrip": TB.JDBC_ROUNDTRIP_SQL,
+    "approx_top_cells": AP.APPROX_TOP_CELLS_SQL,
 }
 
 

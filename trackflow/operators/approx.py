@@ -63,3 +63,11 @@ def approx_top_cells(points: DataFrame, k: int = 100) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("approx_point_count"))
             .orderBy(F.desc("approx_point_count"), "cell_lat", "cell_lon")
             .limit(k))
+
+
+# Reference SQL (DuckDB): the exact top 100 cells, ties by cell.
+APPROX_TOP_CELLS_SQL = """
+SELECT CAST(round_even(lat * 1000, 0) AS BIGINT) AS cell_lat,
+       CAST(round_even(lon * 1000, 0) AS BIGINT) AS cell_lon, count(*) AS approx_point_count
+FROM geo_points GROUP BY 1, 2 ORDER BY approx_point_count DESC, cell_lat, cell_lon LIMIT 100
+"""
