@@ -177,7 +177,17 @@ def stream_user_sessions(spark: SparkSession, points: DataFrame, activities: Dat
 
 # -- landed track files: points and gap alerts -----------------------------------------
 
-FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
+FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
+                            T.StructField("bucket", T.IntegerType())])
+
+# Recorded file paths are spread over this many hash buckets, so a batch reads
+# back only the buckets its own files fall in.
+FILE_BUCKETS = 4096
+
+
+def _bucket(path: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(path), F.lit(FILE_BUCKETS)).cast("int")
+
 
 POINTS_OUT_SCHEMA = T.StructType([
     T.StructField("activity_id", T.LongType()), T.StructField("seq", T.IntegerType()),
@@ -191,10 +201,18 @@ ALERT_SCHEMA = T.StructType([
 
 
 def _new_files_of_batch(batch: DataFrame, files_sink: str, batch_id: int) -> DataFrame:
-    """Rows of track files not recorded by an earlier batch (a replay sees the same set)."""
+    """Rows of track files not recorded by an earlier batch (a replay sees the same set).
+
+    Only the hash buckets of this batch's paths are read from the record, so
+    the lookup grows with the batch, not with every file ever landed.
+    """
     spark = batch.sparkSession
+    buckets = [r[0] for r in batch.select(_bucket(F.col("path"))).distinct().collect()]
+    if not buckets:
+        return batch
     seen = (read_sink(spark, files_sink, FILES_SCHEMA)
-            .filter(F.col(BATCH) < batch_id).select("path"))
+            .filter((F.col(BATCH) < batch_id) & F.col("bucket").isin(buckets))
+            .select("path"))
     return batch.join(seen, "path", "left_anti")
 
 
@@ -208,7 +226,9 @@ def _file_stream_sink(spark: SparkSession, lines: DataFrame, out_sink: str, chec
         fresh = _new_files_of_batch(batch, files_sink, batch_id).persist()
         try:
             write_batch(make_rows(fresh), rows_sink, batch_id)
-            write_batch(fresh.select("path").distinct(), files_sink, batch_id)
+            record = fresh.select("path").distinct().withColumn("bucket", _bucket(F.col("path")))
+            (record.write.mode("overwrite").partitionBy("bucket")
+             .parquet(_batch_dir(files_sink, batch_id)))
         finally:
             fresh.unpersist()
 
