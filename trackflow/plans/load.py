@@ -133,7 +133,7 @@ def load_dataset(spark: SparkSession, landing: Landing, target_dir: str,
 
     users_w = _write(users, f"{target_dir}/users")
     activities_w = _write(activities.select(*ACTIVITY_COLUMNS), f"{target_dir}/activities")
-    points_w = _write(points, f"{target_dir}/trackpoints")
+    points_w = _write(points.sortWithinPartitions("activity_id", "id"), f"{target_dir}/trackpoints")
     _write(built.rejects, f"{target_dir}/ingest_rejects")
     _check(users_w, activities_w, points_w, f"{target_dir}/integrity")
     _write(LB.label_coverage(users_w, activities_w, labels, landing.label_lines,
@@ -192,7 +192,7 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
 
     _write(users, f"{target_dir}/users")
     _write(activities, f"{target_dir}/activities")
-    _write(points, f"{target_dir}/trackpoints")
+    _write(points.sortWithinPartitions("activity_id", "id"), f"{target_dir}/trackpoints")
     _write(built.rejects, f"{target_dir}/ingest_rejects")
     return spark.read.parquet(f"{target_dir}/activities")
 
