@@ -133,21 +133,27 @@ def label_points_by_interval(activities: DataFrame, points: DataFrame,
                              labels: DataFrame) -> DataFrame:
     """Each point with the mode of the lowest-line label of its user covering its time.
 
-    Labels are expanded to the days they span and joined to points on
-    (user, day), then the cover test is applied; a point sits in one day, so
-    each (point, label) pair meets once.
+    Labels are expanded to the days they span.  Candidate labels are found
+    per (activity, day) from the small set of days each activity touches; the
+    points then meet those candidates once, on (activity, day), and the winner
+    is picked per (activity, day, point), which keeps that partitioning.  A
+    point sits in one day, so each (point, label) pair meets once.
     """
     label_days = (labels.filter(F.col("end_date_time") >= F.col("start_date_time"))
                   .select("user_id", "line_no", "mode", "start_date_time", "end_date_time",
                           _days("start_date_time", "end_date_time").alias("day")))
     owners = activities.select(F.col("id").alias("activity_id"), "user_id")
-    located = (points.select(F.col("id").alias("point_id"), "activity_id", "date_time")
-               .join(owners, "activity_id")
-               .withColumn("day", F.to_date("date_time")))
-    covered = (located.join(label_days, ["user_id", "day"])
+    dated = points.select(F.col("id").alias("point_id"), "activity_id", "date_time",
+                          F.to_date("date_time").alias("day"))
+    activity_days = dated.select("activity_id", "day").distinct()
+    candidates = (activity_days.join(owners, "activity_id")
+                  .join(label_days, ["user_id", "day"])
+                  .select("activity_id", "day", "line_no", "mode", "start_date_time",
+                          "end_date_time"))
+    covered = (dated.join(candidates, ["activity_id", "day"])
                .filter(F.col("date_time").between(F.col("start_date_time"),
                                                   F.col("end_date_time"))))
-    return (covered.groupBy("point_id", "activity_id")
+    return (covered.groupBy("activity_id", "day", "point_id")
             .agg(F.min_by(F.struct("mode", "line_no"), "line_no").alias("w"))
             .select("point_id", "activity_id", F.col("w.mode").alias("mode"),
                     F.col("w.line_no").alias("line_no")))
