@@ -117,3 +117,22 @@ def test_track_ingest_and_gap_alerts_survive_restarts(spark, odd_dir):
     assert sorted(rows(points)) == sorted(rows(I.build_trackpoints(lines)))
     expected = duck(odd_dir).execute(SJ.STREAM_GAP_ALERTS_SQL).fetchall()
     assert normalise(rows(alerts)) == normalise(expected) and len(expected) > 0
+
+
+def test_running_stream_picks_up_new_files(spark, odd_dir):
+    acts = read_store(spark, odd_dir).activities
+    landing, work = fresh(), fresh()
+    first, second = acts.randomSplit([1.0, 1.0], seed=5)
+    land(first, landing, "part0")
+    stream = spark.readStream.schema(ACTIVITIES_SCHEMA).parquet(landing)
+    SJ.stream_user_activity_counts(spark, stream, f"{work}/sink", f"{work}/ckpt",
+                                   trigger={"processingTime": "1 second"})
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        land(second, landing, "part1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = SJ.user_activity_counts_result(spark, f"{work}/sink")
+    assert normalise(rows(got)) == normalise(rows(acts.groupBy("user_id").count()))

@@ -53,12 +53,18 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("_r") == 1).drop("_r", BATCH))
 
 
-def _run(query_writer, trigger_once: bool = True):
-    """Start a stream writer, process what is available, and wait for the end."""
-    writer = query_writer.trigger(availableNow=True) if trigger_once else query_writer
-    query = writer.start()
-    query.awaitTermination()
-    return query
+def _run(query_writer, trigger: dict | None = None):
+    """Start a stream writer.
+
+    Without ``trigger`` the query processes everything available and the call
+    waits for it to finish; with one (for example ``{"processingTime": "1
+    minute"}``) the query keeps running and the call returns at once.
+    """
+    if trigger is None:
+        query = query_writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return query_writer.trigger(**trigger).start()
 
 
 # -- running count of activities per user -------------------------------------------
@@ -68,7 +74,7 @@ COUNTS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
 
 
 def stream_user_activity_counts(spark: SparkSession, activities: DataFrame, sink: str,
-                                checkpoint: str) -> DataFrame:
+                                checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Running activity count per user over a stream of activity rows.
 
     ``activities`` is a streaming DataFrame.  The count is Spark's stateful
@@ -77,7 +83,12 @@ def stream_user_activity_counts(spark: SparkSession, activities: DataFrame, sink
     counts = activities.groupBy("user_id").agg(F.count(F.lit(1)).alias("activity_count"))
     _run(counts.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)))
+         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
+    return user_activity_counts_result(spark, sink)
+
+
+def user_activity_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Current running counts from the sink of ``stream_user_activity_counts``."""
     return latest_per_key(read_sink(spark, sink, COUNTS_SCHEMA), ["user_id"])
 
 
@@ -88,7 +99,7 @@ HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampNTZType()
 
 
 def stream_hourly_points(spark: SparkSession, points: DataFrame, sink: str,
-                         checkpoint: str) -> DataFrame:
+                         checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Points per event-time hour, however late a point arrives.
 
     A tumbling event-time window of one hour.  No watermark is set, so no late
@@ -101,7 +112,12 @@ def stream_hourly_points(spark: SparkSession, points: DataFrame, sink: str,
                       "point_count"))
     _run(hourly.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)))
+         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
+    return hourly_points_result(spark, sink)
+
+
+def hourly_points_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Current hourly counts from the sink of ``stream_hourly_points``."""
     return latest_per_key(read_sink(spark, sink, HOURLY_SCHEMA), ["window_start"])
 
 
@@ -150,8 +166,8 @@ def merge_sessions(parts: DataFrame, gap_seconds: int = C.GAP_SECONDS) -> DataFr
 
 
 def stream_user_sessions(spark: SparkSession, points: DataFrame, activities: DataFrame,
-                         sink: str, checkpoint: str,
-                         gap_seconds: int = C.GAP_SECONDS) -> DataFrame:
+                         sink: str, checkpoint: str, gap_seconds: int = C.GAP_SECONDS,
+                         trigger: dict | None = None) -> DataFrame:
     """Sessions of each user's points split by silences of at least ``gap_seconds``.
 
     ``points`` is a stream; the user comes from a join with the static
@@ -170,9 +186,15 @@ def stream_user_sessions(spark: SparkSession, points: DataFrame, activities: Dat
                           F.col("date_time").alias("session_end"), "point_count"))
         write_batch(merge_sessions(pieces, gap_seconds), sink, batch_id)
 
-    _run(located.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
-    parts = read_sink(spark, sink, SESSION_SCHEMA).drop(BATCH)
-    return merge_sessions(parts, gap_seconds)
+    _run(located.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
+         trigger)
+    return user_sessions_result(spark, sink, gap_seconds)
+
+
+def user_sessions_result(spark: SparkSession, sink: str,
+                         gap_seconds: int = C.GAP_SECONDS) -> DataFrame:
+    """Current sessions: the partial sessions of all committed batches, merged."""
+    return merge_sessions(read_sink(spark, sink, SESSION_SCHEMA).drop(BATCH), gap_seconds)
 
 
 # -- landed track files: points and gap alerts -----------------------------------------
@@ -217,7 +239,7 @@ def _new_files_of_batch(batch: DataFrame, files_sink: str, batch_id: int) -> Dat
 
 
 def _file_stream_sink(spark: SparkSession, lines: DataFrame, out_sink: str, checkpoint: str,
-                      make_rows) -> None:
+                      make_rows, trigger: dict | None = None) -> None:
     """Run a stream of landed file lines, writing ``make_rows`` of each batch's new files."""
     files_sink = f"{out_sink.rstrip('/')}/_files"
     rows_sink = f"{out_sink.rstrip('/')}/rows"
@@ -232,11 +254,12 @@ def _file_stream_sink(spark: SparkSession, lines: DataFrame, out_sink: str, chec
         finally:
             fresh.unpersist()
 
-    _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+    _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
+         trigger)
 
 
 def stream_ingest_tracks(spark: SparkSession, lines: DataFrame, sink: str,
-                         checkpoint: str) -> DataFrame:
+                         checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Append the points of every newly landed track file; each file counts once.
 
     ``lines`` streams raw track-file rows where every file arrives whole in
@@ -244,7 +267,7 @@ def stream_ingest_tracks(spark: SparkSession, lines: DataFrame, sink: str,
     path was recorded by the earlier batch.
     """
     _file_stream_sink(spark, lines, sink, checkpoint,
-                      lambda fresh: I.build_trackpoints(fresh))
+                      lambda fresh: I.build_trackpoints(fresh), trigger)
     return read_sink(spark, f"{sink.rstrip('/')}/rows", POINTS_OUT_SCHEMA).drop(BATCH)
 
 
@@ -261,10 +284,11 @@ def gap_alerts(points: DataFrame, gap_seconds: int = C.GAP_SECONDS) -> DataFrame
 
 
 def stream_gap_alerts(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
-                      gap_seconds: int = C.GAP_SECONDS) -> DataFrame:
+                      gap_seconds: int = C.GAP_SECONDS,
+                      trigger: dict | None = None) -> DataFrame:
     """Alert on every recording gap in track files as they land; each alert once."""
     _file_stream_sink(spark, lines, sink, checkpoint,
-                      lambda fresh: gap_alerts(I.build_trackpoints(fresh), gap_seconds))
+                      lambda fresh: gap_alerts(I.build_trackpoints(fresh), gap_seconds), trigger)
     return read_sink(spark, f"{sink.rstrip('/')}/rows", ALERT_SCHEMA).drop(BATCH)
 
 
