@@ -202,9 +202,10 @@ def user_sessions_result(spark: SparkSession, sink: str,
 FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
                             T.StructField("bucket", T.IntegerType())])
 
-# Recorded file paths are spread over this many hash buckets, so a batch reads
-# back only the buckets its own files fall in.
-FILE_BUCKETS = 4096
+# Recorded file paths are spread over this many hash buckets, stored bucket
+# first (bucket=K/batch_id=N), so a batch lists and reads only the buckets its
+# own files fall in, and writes at most this many small files.
+FILE_BUCKETS = 64
 
 
 def _bucket(path: F.Column) -> F.Column:
@@ -233,7 +234,7 @@ def _new_files_of_batch(batch: DataFrame, files_sink: str, batch_id: int) -> Dat
     if not buckets:
         return batch
     seen = (read_sink(spark, files_sink, FILES_SCHEMA)
-            .filter((F.col(BATCH) < batch_id) & F.col("bucket").isin(buckets))
+            .filter(F.col("bucket").isin(buckets) & (F.col(BATCH) < batch_id))
             .select("path"))
     return batch.join(seen, "path", "left_anti")
 
@@ -245,14 +246,18 @@ def _file_stream_sink(spark: SparkSession, lines: DataFrame, out_sink: str, chec
     rows_sink = f"{out_sink.rstrip('/')}/rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_files_of_batch(batch, files_sink, batch_id).persist()
+        landed = batch.persist()
         try:
+            fresh = _new_files_of_batch(landed, files_sink, batch_id)
             write_batch(make_rows(fresh), rows_sink, batch_id)
-            record = fresh.select("path").distinct().withColumn("bucket", _bucket(F.col("path")))
-            (record.write.mode("overwrite").partitionBy("bucket")
-             .parquet(_batch_dir(files_sink, batch_id)))
+            record = (fresh.select("path").distinct()
+                      .select("path", _bucket(F.col("path")).alias("bucket"),
+                              F.lit(int(batch_id)).cast("long").alias(BATCH)))
+            (record.repartition("bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", BATCH).parquet(files_sink))
         finally:
-            fresh.unpersist()
+            landed.unpersist()
 
     _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
          trigger)
