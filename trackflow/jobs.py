@@ -26,164 +26,201 @@ from trackflow.streaming import jobs as SJ
 
 
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row with the row counts of users, activities and trackpoints."""
     s = read_store(spark, tables_dir)
     return Q.dataset_counts(s.users, s.activities, s.points)
 
 
 def avg_activities_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean activities per user over users with at least one, 4 decimals half up."""
     return Q.avg_activities_per_user(read_store(spark, tables_dir).activities)
 
 
 def top_users_by_activity_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users ranked by activity count, descending; ties by user id."""
     return Q.top_users_by_activity_count(read_store(spark, tables_dir).activities)
 
 
 def users_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users with an activity of ``mode``, compared case-insensitively."""
     return Q.users_by_mode(read_store(spark, tables_dir).activities)
 
 
 def mode_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities per lower-cased transport mode; NULL modes left out."""
     return Q.mode_counts(read_store(spark, tables_dir).activities)
 
 
 def year_most_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The start year with the most activities; earliest on a tie; no row if empty."""
     return Q.year_most_activities(read_store(spark, tables_dir).activities)
 
 
 def year_most_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The start year with the most recorded hours (2 decimals, half up)."""
     return Q.year_most_hours(read_store(spark, tables_dir).activities)
 
 
 def compare_peak_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the peak-activity year is the peak-hours year (NULLs equal)."""
     return Q.compare_peak_years(read_store(spark, tables_dir).activities)
 
 
 def total_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Haversine kilometres over consecutive pairs of one user's activities."""
     s = read_store(spark, tables_dir)
     return Q.total_distance(s.activities, s.points)
 
 
 def top_users_by_altitude_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users ranked by metres climbed over valid consecutive pairs."""
     s = read_store(spark, tables_dir)
     return Q.top_users_by_altitude_gain(s.activities, s.points)
 
 
 def invalid_activities_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, activities with a forward time step of at least ``gap_seconds``."""
     s = read_store(spark, tables_dir)
     return Q.invalid_activities_per_user(s.activities, s.points)
 
 
 def users_at_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users with a point in the grid cell of (lat, lon)."""
     s = read_store(spark, tables_dir)
     return Q.users_at_location(s.activities, s.points)
 
 
 def most_used_mode_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's most frequent lower-cased mode; smallest mode on a tie."""
     return Q.most_used_mode_per_user(read_store(spark, tables_dir).activities)
 
 
 def recording_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every consecutive pair whose forward time step is at least ``gap_seconds``."""
     return QA.recording_gaps(read_store(spark, tables_dir).points)
 
 
 def split_at_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut each activity into segments at forward gaps of at least ``gap_seconds``."""
     return QA.split_at_gaps(read_store(spark, tables_dir).points)
 
 
 def backward_time_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points recorded earlier than their predecessor in track order."""
     return QA.backward_time_steps(read_store(spark, tables_dir).points)
 
 
 def repeated_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points repeating the previous point's position and time exactly."""
     return QA.repeated_fixes(read_store(spark, tables_dir).points)
 
 
 def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points reached from their predecessor faster than ``max_mps`` metres/second."""
     return QA.speed_outliers(read_store(spark, tables_dir).points)
 
 
 def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity: points, 0,0 fixes, out-of-range coordinates, unknown altitudes."""
     s = read_store(spark, tables_dir)
     return QA.coordinate_quality(s.activities, s.points)
 
 
 def activity_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounding box, least and greatest time and point count per activity."""
     return QA.activity_bounds(read_store(spark, tables_dir).points)
 
 
 def activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored activity: points, signed duration, km, metres climbed, largest gap."""
     s = read_store(spark, tables_dir)
     return P.activity_stats(s.activities, s.points)
 
 
 def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per stored user."""
     s = read_store(spark, tables_dir)
     return P.user_summary(s.users, s.activities, s.points)
 
 
 def yearly_mode_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per start year and lower-cased mode: activities and kilometres (2 decimals)."""
     s = read_store(spark, tables_dir)
     return P.yearly_mode_distance(s.activities, s.points)
 
 
 def monthly_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and start month: activities started and signed hours recorded."""
     return P.monthly_user_activity(read_store(spark, tables_dir).activities)
 
 
 def hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day: points, distinct activities and distinct users."""
     s = read_store(spark, tables_dir)
     return P.hourly_profile(s.activities, s.points)
 
 
 def scan_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per track file: user, stem, path and its data lines in order."""
     return L.scan_trajectories(read_landing(spark, tables_dir).plt_lines)
 
 
 def scan_labeled_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines of the labelled-id list, verbatim (no trimming)."""
     return L.scan_labeled_ids(read_landing(spark, tables_dir).labeled_ids)
 
 
 def scan_mode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed transport-mode intervals of listed users, one per readable label line."""
     land = read_landing(spark, tables_dir)
     return L.scan_mode_labels(land.label_lines, land.labeled_ids)
 
 
 def build_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One user per directory; has_labels when a list line equals the name exactly."""
     land = read_landing(spark, tables_dir)
     return I.build_users(land.user_dirs, land.labeled_ids)
 
 
 def derive_activity_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each track file's activity id, NULL when user and stem are not one integer."""
     return I.derive_activity_ids(read_landing(spark, tables_dir).plt_lines)
 
 
 def oversized_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Track files with more data lines than the cap; the load drops them whole."""
     return I.oversized_files(read_landing(spark, tables_dir).plt_lines)
 
 
 def build_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One activity per accepted track file, mode NULL, times in line order."""
     return I.build_activities(read_landing(spark, tables_dir).plt_lines)
 
 
 def build_trackpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed GPS points in file order; a file with any failed line gives none."""
     return I.build_trackpoints(read_landing(spark, tables_dir).plt_lines)
 
 
 def assign_point_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense 64-bit ids 1..N in (user_id, activity_id, seq) order."""
     points = I.track_points(read_landing(spark, tables_dir).plt_lines)
     return I.assign_point_ids(points).select("id", "activity_id", "seq")
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected file, skipped line and bad label line of a load."""
     land = read_landing(spark, tables_dir)
     return I.ingest_rejects(land.plt_lines, land.label_lines, land.labeled_ids)
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities whose file landed more than ``max_delay_days`` after it ended."""
     return I.late_files(read_landing(spark, tables_dir).plt_lines)
 
 
 def check_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven rows: primary-key, not-null and foreign-key violations, counted in rows."""
     s = read_store(spark, tables_dir)
     return I.check_integrity(s.users, s.activities, s.points)
 
@@ -195,40 +232,48 @@ def _label_inputs(spark: SparkSession, tables_dir: str):
 
 
 def users_with_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored users flagged as having labels (NULL counts as not)."""
     return LB.users_with_labels(read_store(spark, tables_dir).users)
 
 
 def user_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored activities of the given users (default: the users flagged as labelled)."""
     s = read_store(spark, tables_dir)
     return LB.user_activities(s.users, s.activities)
 
 
 def match_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each activity of a labelled user, the label with exactly its interval."""
     s, land, labels = _label_inputs(spark, tables_dir)
     return LB.match_labels(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
 
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagged users whose label file is missing or matches none of their activities."""
     s, land, labels = _label_inputs(spark, tables_dir)
     return LB.label_coverage(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
 
 
 def verify_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: activities of labelled users whose stored mode equals the match, and all."""
     s, land, labels = _label_inputs(spark, tables_dir)
     return LB.verify_modes(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
 
 
 def mode_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched activities whose stored mode differs from the label (NULL differs)."""
     s, land, labels = _label_inputs(spark, tables_dir)
     return LB.mode_mismatches(s.users, s.activities, labels, land.label_lines, land.labeled_ids)
 
 
 def label_points_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point with the mode of the lowest-line label of its user covering its time."""
     s, _, labels = _label_inputs(spark, tables_dir)
     return LB.label_points_by_interval(s.activities, s.points, labels)
 
 
 def activity_label_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (activity, label) of one user whose intervals overlap, with the overlap."""
     s, _, labels = _label_inputs(spark, tables_dir)
     return LB.activity_label_overlaps(s.activities, labels)
 
@@ -254,15 +299,18 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace users, activities and trackpoints with the store's rows."""
     return TB.write_tables(spark, read_store(spark, tables_dir))
 
 
 def read_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full scan of a catalog table by name."""
     TB.replace_table(read_store(spark, tables_dir).activities, "activities")
     return TB.read_table(spark, "activities")
 
 
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append ``df`` to an existing table (column order taken from the table)."""
     TB.create_empty_points_table(spark, "trackpoints_appended")
     return TB.append_rows(read_store(spark, tables_dir).points, "trackpoints_appended")
 
@@ -274,46 +322,55 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grid_cell_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visited cell: points, distinct activities and distinct users."""
     s = read_store(spark, tables_dir)
     return PL.grid_cell_visits(s.activities, s.points)
 
 
 def top_cells_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's k most visited cells (ties by cell_lat, then cell_lon)."""
     s = read_store(spark, tables_dir)
     return PL.top_cells_per_user(s.activities, s.points)
 
 
 def user_colocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of users sharing at least one (cell, hour) slot, with the slot count."""
     s = read_store(spark, tables_dir)
     return PL.user_colocation(s.activities, s.points)
 
 
 def colocation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of co-located users: each user with the smallest user reachable."""
     s = read_store(spark, tables_dir)
     return PL.colocation_components(s.activities, s.points)
 
 
 def place_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of grid cells in the graph of moves between consecutive points."""
     s = read_store(spark, tables_dir)
     return PL.place_transition_rank(s.points)
 
 
 def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of an activity that stay within ``dist_m`` of their first point."""
     s = read_store(spark, tables_dir)
     return PL.stay_points(s.activities, s.points)
 
 
 def approx_distinct_users_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per visited cell: exact point count and a HyperLogLog++ estimate of its users."""
     s = read_store(spark, tables_dir)
     return AP.approx_distinct_users_per_cell(s.activities, s.points)
 
 
 def speed_quantiles_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lower-cased mode: pair count and approximate p50, p90 and p99 speed (m/s)."""
     s = read_store(spark, tables_dir)
     return AP.speed_quantiles_by_mode(s.activities, s.points)
 
 
 def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k most visited cells by point count."""
     s = read_store(spark, tables_dir)
     return AP.approx_top_cells(s.points)
 
@@ -324,18 +381,21 @@ def _stream(spark: SparkSession, tables_dir: str, name: str, schema):
 
 
 def stream_user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running activity count per user over a stream of activity rows."""
     work = new_work_dir(spark, "stream-activity-counts")
     source = _stream(spark, tables_dir, "geo_activities", ACTIVITIES_SCHEMA)
     return SJ.stream_user_activity_counts(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
 def stream_hourly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points per event-time hour, however late a point arrives."""
     work = new_work_dir(spark, "stream-hourly-points")
     source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
     return SJ.stream_hourly_points(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each user's points split by silences of at least ``gap_seconds``."""
     work = new_work_dir(spark, "stream-user-sessions")
     source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
     activities = read_store(spark, tables_dir).activities
@@ -344,18 +404,21 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert on every recording gap in track files as they land; each alert once."""
     work = new_work_dir(spark, "stream-gap-alerts")
     source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
     return SJ.stream_gap_alerts(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
 def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the points of every newly landed track file; each file counts once."""
     work = new_work_dir(spark, "stream-ingest-tracks")
     source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
     return SJ.stream_ingest_tracks(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
 def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted transport mode of every activity with at least two points."""
     s = read_store(spark, tables_dir)
     return MD.mode_classifier(s.activities, s.points)
 
@@ -373,25 +436,30 @@ def run_sql(spark: SparkSession, tables_dir: str, query: str = RUN_SQL_DEFAULT)
 
 
 def od_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin-destination flows: activities per (first cell, last cell) of their tracks."""
     s = read_store(spark, tables_dir)
     return PL.od_flows(s.activities, s.points)
 
 
 def daily_user_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and calendar day: kilometres travelled, points and activities."""
     s = read_store(spark, tables_dir)
     return P.daily_user_distance(s.activities, s.points)
 
 
 def user_home_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's most frequent cell between midnight and ``night_end_hour``."""
     s = read_store(spark, tables_dir)
     return PL.user_home_cell(s.activities, s.points)
 
 
 def dwell_time_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds spent per cell: forward time steps of consecutive points in the same cell."""
     s = read_store(spark, tables_dir)
     return PL.dwell_time_per_cell(s.activities, s.points)
 
 
 def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut each activity into runs of consecutive points covered by the same label line."""
     s, _, labels = _label_inputs(spark, tables_dir)
     return LB.label_segments(s.activities, s.points, labels)
