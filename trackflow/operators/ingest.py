@@ -319,7 +319,7 @@ def duplicate_activity_ids(activities: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over views named like the landing tables.  It parses
 # with strptime and casts instead of the column expressions above.
-_TRACK_FILES_CTE = r"""
+TRACK_FILES_CTE = r"""
     r AS (
         SELECT DISTINCT ON (path, line_no) path, line_no, line, modified,
             regexp_extract(path, '^Data/([^/]+)/Trajectory/([^/]+)\.plt$', 1) AS user_id,
@@ -363,7 +363,7 @@ _TRACK_FILES_CTE = r"""
 """
 
 SCAN_TRAJECTORIES_SQL = rf"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT any_value(user_id) AS user_id, any_value(stem) AS stem, path,
        coalesce(list(regexp_replace(line, '\r$', '') ORDER BY line_no)
                 FILTER (WHERE line_no > 6), []) AS lines
@@ -371,34 +371,34 @@ FROM r GROUP BY path
 """
 
 DERIVE_ACTIVITY_IDS_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT path, user_id, stem, activity_id FROM f
 """
 
 OVERSIZED_FILES_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT path, user_id, CAST(data_lines AS INTEGER) AS data_lines FROM f WHERE data_lines > 2500
 """
 
 BUILD_ACTIVITIES_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT activity_id AS id, user_id, CAST(NULL AS VARCHAR) AS transportation_mode,
        start_ts AS start_date_time, end_ts AS end_date_time
 FROM acc
 """
 
 BUILD_TRACKPOINTS_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT activity_id, seq, lat, lon, altitude, date_days, date_time FROM pts
 """
 
 ASSIGN_POINT_IDS_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT row_number() OVER (ORDER BY user_id, activity_id, seq) AS id, activity_id, seq FROM pts
 """
 
 LATE_FILES_SQL = f"""
-WITH {_TRACK_FILES_CTE}
+WITH {TRACK_FILES_CTE}
 SELECT path, user_id, activity_id, end_ts AS end_date_time, modified,
        date_diff('second', end_ts, modified) AS delay_seconds
 FROM acc WHERE date_diff('second', end_ts, modified) > 30 * 86400
@@ -412,7 +412,7 @@ SCAN_LABELED_IDS_SQL = """
 SELECT DISTINCT line AS user_id FROM labeled_ids
 """
 
-_LABEL_CTE = r"""
+LABEL_FILES_CTE = r"""
     lr AS (
         SELECT DISTINCT ON (path, line_no) path, line_no, line,
             regexp_extract(path, '^Data/([^/]+)/labels\.txt$', 1) AS user_id
@@ -432,13 +432,13 @@ _LABEL_CTE = r"""
 """
 
 SCAN_MODE_LABELS_SQL = f"""
-WITH {_LABEL_CTE}
+WITH {LABEL_FILES_CTE}
 SELECT user_id, CAST(line_no AS INTEGER) AS line_no, start_date_time, end_date_time, mode
 FROM lp WHERE start_date_time IS NOT NULL AND end_date_time IS NOT NULL
 """
 
 INGEST_REJECTS_SQL = f"""
-WITH {_TRACK_FILES_CTE}, {_LABEL_CTE}
+WITH {TRACK_FILES_CTE}, {LABEL_FILES_CTE}
 SELECT p.path, p.user_id, p.stem, CAST(p.line_no AS INTEGER) AS line_no,
        CASE WHEN p.short THEN 'short_line' ELSE 'bad_timestamp' END AS reason
 FROM p JOIN f ON f.path = p.path

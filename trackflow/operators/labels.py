@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow.functions.tracks import pair_distance, track_order
+from trackflow.operators.ingest import LABEL_FILES_CTE
 
 from trackflow.sources.landing import label_files
 
@@ -187,9 +188,8 @@ def activity_label_overlaps(activities: DataFrame, labels: DataFrame) -> DataFra
 # Reference SQL (DuckDB) over views named like the tables.  Label parsing
 # reuses the label CTE of the ingest SQL.
 def _with_labels(body: str) -> str:
-    from trackflow.operators.ingest import _LABEL_CTE
     return f"""
-WITH {_LABEL_CTE},
+WITH {LABEL_FILES_CTE},
     labels AS (SELECT user_id, line_no, start_date_time, end_date_time, mode FROM lp
                WHERE start_date_time IS NOT NULL AND end_date_time IS NOT NULL),
     files AS (SELECT DISTINCT user_id FROM lr WHERE user_id IN (SELECT line FROM labeled_ids)),

@@ -199,9 +199,8 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
 
 # Reference SQL (DuckDB) for the returned activities, over views named like the tables.
 def _load_sql(body: str) -> str:
-    from trackflow.operators.ingest import _LABEL_CTE, _TRACK_FILES_CTE
     return f"""
-WITH {_TRACK_FILES_CTE}, {_LABEL_CTE},
+WITH {I.TRACK_FILES_CTE}, {I.LABEL_FILES_CTE},
     labels AS (SELECT user_id, line_no, start_date_time, end_date_time, mode FROM lp
                WHERE start_date_time IS NOT NULL AND end_date_time IS NOT NULL),
     files AS (SELECT DISTINCT user_id FROM lr WHERE user_id IN (SELECT line FROM labeled_ids)),

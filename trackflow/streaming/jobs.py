@@ -332,8 +332,7 @@ FROM n GROUP BY user_id, s
 
 
 def _stream_track_sql(body: str) -> str:
-    from trackflow.operators.ingest import _TRACK_FILES_CTE
-    return f"WITH {_TRACK_FILES_CTE}\n{body}"
+    return f"WITH {I.TRACK_FILES_CTE}\n{body}"
 
 
 STREAM_INGEST_TRACKS_SQL = _stream_track_sql("""
