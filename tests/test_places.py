@@ -181,3 +181,17 @@ def test_speed_quantiles_rank_error(spark):
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             share = np.searchsorted(arr, got[m][col], side="right") / len(arr)
             assert abs(share - q) <= 0.01 + 1.0 / len(arr)
+
+
+def test_connected_components_match_recursive_sql(spark):
+    rng = np.random.default_rng(3)
+    nodes = [f"u{i:02d}" for i in range(30)]
+    edges = sorted({tuple(sorted(rng.choice(nodes, 2, replace=False))) for _ in range(25)})
+    got = sorted(rows(PL.connected_components(
+        spark.createDataFrame(edges, "src string, dst string"))))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE pairs AS SELECT * FROM (VALUES " +
+                ", ".join(f"('{a}', '{b}')" for a, b in edges) + ") t(user_a, user_b)")
+    sql = PL.COLOCATION_COMPONENTS_SQL.split("edges AS", 1)[1]
+    expected = sorted(con.execute("WITH RECURSIVE edges AS" + sql).fetchall())
+    assert got == expected

@@ -428,3 +428,16 @@ SELECT s.cl AS cell_lat, s.cn AS cell_lon, sum(s.step)::BIGINT AS dwell_seconds,
        count(DISTINCT s.activity_id) AS activity_count, count(DISTINCT ac.user_id) AS user_count
 FROM s LEFT JOIN geo_activities ac ON ac.id = s.activity_id GROUP BY 1, 2
 """
+
+# Components by reachability: every node reaches itself and its neighbours'
+# reach; the component is the smallest node reached.
+COLOCATION_COMPONENTS_SQL = f"""
+WITH RECURSIVE pairs AS ({USER_COLOCATION_SQL}),
+edges AS (SELECT user_a AS src, user_b AS dst FROM pairs
+          UNION SELECT user_b, user_a FROM pairs),
+reach(node, seen) AS (
+    SELECT src, src FROM edges
+    UNION
+    SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.seen)
+SELECT node AS user_id, min(seen) AS component_id FROM reach GROUP BY node
+"""
