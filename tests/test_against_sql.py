@@ -67,6 +67,7 @@ REFERENCE_SQL = {
     "top_cells_per_user": PL.TOP_CELLS_PER_USER_SQL,
     "user_colocation": PL.USER_COLOCATION_SQL,
     "colocation_components": PL.COLOCATION_COMPONENTS_SQL,
+    "stay_points": PL.STAY_POINTS_SQL,
     "run_sql": TB.RUN_SQL_SQL,
     "od_flows": PL.OD_FLOWS_SQL,
     "daily_user_distance": P.DAILY_USER_DISTANCE_SQL,

@@ -195,3 +195,33 @@ def test_connected_components_match_recursive_sql(spark):
     sql = PL.COLOCATION_COMPONENTS_SQL.split("edges AS", 1)[1]
     expected = sorted(con.execute("WITH RECURSIVE edges AS" + sql).fetchall())
     assert got == expected
+
+
+def test_stay_points_match_recursive_sql(spark):
+    rng = np.random.default_rng(11)
+    pts, pid = [], 1
+    for aid in range(1, 5):
+        lat, lon, t = 39.9, 116.4, 0.0
+        for step in range(150):
+            # made-up tracks: half-hour pauses between drives, so default stays exist
+            moving = (step // 40) % 2 == 1
+            lat += rng.normal(0, 0.004 if moving else 0.0002)
+            lon += rng.normal(0, 0.004 if moving else 0.0002)
+            t += float(rng.integers(20, 70))
+            pts.append((pid, aid, round(float(lat), 6), round(float(lon), 6), ts(t / 60)))
+            pid += 1
+    p = spark.createDataFrame([(i, a, la, lo, 0, 0.0, t) for i, a, la, lo, t in pts],
+                              POINTS_SCHEMA)
+    a = spark.createDataFrame([(i, f"u{i}", None, ts(0), ts(1)) for i in range(1, 5)],
+                              ACTIVITIES_SCHEMA)
+    got = rows(PL.stay_points(a, p))
+    con = duckdb.connect()
+    con.register("geo_points", p.toPandas())
+    con.register("geo_activities", a.toPandas())
+    expected = con.execute(PL.STAY_POINTS_SQL).fetchall()
+
+    def norm(found):
+        return sorted((r[0], r[1], r[2], r[3], r[4], round(r[5], 9), round(r[6], 9), r[7], r[8])
+                      for r in found)
+
+    assert norm(got) == norm(expected) and len(expected) >= 4

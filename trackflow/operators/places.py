@@ -441,3 +441,38 @@ reach(node, seen) AS (
     SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.seen)
 SELECT node AS user_id, min(seen) AS component_id FROM reach GROUP BY node
 """
+
+# Stays with the default 200 m and 20 minutes: for each point the first later
+# point beyond 200 m (a self-join), then the greedy walk follows those links.
+STAY_POINTS_SQL = """
+WITH RECURSIVE o AS (
+    SELECT p.id, p.activity_id, a.user_id, p.lat, p.lon, p.date_time,
+           row_number() OVER (PARTITION BY p.activity_id ORDER BY p.id) AS k,
+           count(*) OVER (PARTITION BY p.activity_id) AS n
+    FROM geo_points p JOIN geo_activities a ON a.id = p.activity_id),
+far AS (
+    SELECT x.activity_id, x.k AS i, min(y.k) AS first_out
+    FROM o x JOIN o y ON y.activity_id = x.activity_id AND y.k > x.k
+    WHERE 2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(y.lat - x.lat) / 2), 2)
+          + cos(radians(x.lat)) * cos(radians(y.lat)) * pow(sin(radians(y.lon - x.lon) / 2), 2))))
+          > 200
+    GROUP BY 1, 2),
+st AS (
+    SELECT o.activity_id, o.k AS i, coalesce(f.first_out, o.n + 1) - 1 AS j FROM o
+    LEFT JOIN far f ON f.activity_id = o.activity_id AND f.i = o.k),
+judged AS (
+    SELECT st.*, date_diff('second', a.date_time, b.date_time) >= 1200 AS stay
+    FROM st JOIN o a ON a.activity_id = st.activity_id AND a.k = st.i
+            JOIN o b ON b.activity_id = st.activity_id AND b.k = st.j),
+walk(activity_id, i) AS (
+    SELECT DISTINCT activity_id, CAST(1 AS BIGINT) FROM o
+    UNION ALL
+    SELECT w.activity_id, CASE WHEN s.stay THEN s.j + 1 ELSE w.i + 1 END
+    FROM walk w JOIN judged s ON s.activity_id = w.activity_id AND s.i = w.i)
+SELECT s.activity_id, any_value(m.user_id) AS user_id, arg_min(m.id, m.k) AS first_point_id,
+       arg_max(m.id, m.k) AS last_point_id, count(*) AS point_count, avg(m.lat) AS lat,
+       avg(m.lon) AS lon, arg_min(m.date_time, m.k) AS arrive, arg_max(m.date_time, m.k) AS leave
+FROM walk w JOIN judged s ON s.activity_id = w.activity_id AND s.i = w.i AND s.stay
+JOIN o m ON m.activity_id = s.activity_id AND m.k BETWEEN s.i AND s.j
+GROUP BY s.activity_id, s.i
+"""
