@@ -225,3 +225,31 @@ def test_stay_points_match_recursive_sql(spark):
                       for r in found)
 
     assert norm(got) == norm(expected) and len(expected) >= 4
+
+
+def test_speed_profile_by_hour_rank_error(spark):
+    from trackflow.sources.tables import read_store
+    d = os.path.join(data_root(), "sf0.01")
+    s = read_store(spark, d)
+    got = {(r["mode"], r["hour"]): r for r in AP.speed_profile_by_hour(s.activities, s.points).collect()}
+    speeds = duckdb.connect().execute(f"""
+        WITH o AS (SELECT p.*, lower(a.transportation_mode) AS mode,
+                          row_number() OVER (PARTITION BY p.activity_id ORDER BY p.id) AS k
+                   FROM '{d}/geo_points.parquet' p JOIN '{d}/geo_activities.parquet' a
+                     ON a.id = p.activity_id WHERE a.transportation_mode IS NOT NULL)
+        SELECT b.mode, hour(b.date_time),
+               2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(b.lat - a.lat) / 2), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))
+                 / date_diff('second', a.date_time, b.date_time)
+        FROM o b JOIN o a ON a.activity_id = b.activity_id AND a.k = b.k - 1
+        WHERE date_diff('second', a.date_time, b.date_time) > 0""").fetchall()
+    groups: dict = {}
+    for m, h, v in speeds:
+        groups.setdefault((m, h), []).append(v)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        arr = np.sort(np.array(values))
+        assert got[key]["pair_count"] == len(arr)
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            share = np.searchsorted(arr, got[key][col], side="right") / len(arr)
+            assert abs(share - q) <= 0.01 + 1.0 / len(arr)

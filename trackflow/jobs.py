@@ -463,3 +463,9 @@ def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut each activity into runs of consecutive points covered by the same label line."""
     s, _, labels = _label_inputs(spark, tables_dir)
     return LB.label_segments(s.activities, s.points, labels)
+
+
+def speed_profile_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lower-cased mode and hour of day (of the later point): pairs, p50 and p90 speed."""
+    s = read_store(spark, tables_dir)
+    return AP.speed_profile_by_hour(s.activities, s.points)

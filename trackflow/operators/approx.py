@@ -28,12 +28,8 @@ def approx_distinct_users_per_cell(activities: DataFrame, points: DataFrame,
                  F.approx_count_distinct("user_id", rsd).alias("approx_user_count")))
 
 
-def speed_quantiles_by_mode(activities: DataFrame, points: DataFrame,
-                            accuracy: int = 10000) -> DataFrame:
-    """Per lower-cased mode: pair count and approximate p50, p90 and p99 speed (m/s).
-
-    The relative rank error of ``percentile_approx`` is 1/accuracy.
-    """
+def _mode_speeds(activities: DataFrame, points: DataFrame) -> DataFrame:
+    """Point-to-point speeds (m/s) of pairs with a positive step, with mode and time."""
     modes = (activities.filter(F.col("transportation_mode").isNotNull())
              .select(F.col("id").alias("activity_id"),
                      F.lower("transportation_mode").alias("mode")))
@@ -42,16 +38,36 @@ def speed_quantiles_by_mode(activities: DataFrame, points: DataFrame,
                           "lat", "lon", "date_time")
     step = step_seconds()
     speeds = (pairs.filter(step > 0)
-              .select("activity_id",
+              .select("activity_id", "date_time",
                       F.try_divide(pair_distance(C.EARTH_RADIUS_M), step).alias("speed")))
+    return speeds.join(modes, "activity_id")
+
+
+def speed_quantiles_by_mode(activities: DataFrame, points: DataFrame,
+                            accuracy: int = 10000) -> DataFrame:
+    """Per lower-cased mode: pair count and approximate p50, p90 and p99 speed (m/s).
+
+    The relative rank error of ``percentile_approx`` is 1/accuracy.
+    """
     q = F.percentile_approx("speed", [0.5, 0.9, 0.99], accuracy)
-    return (speeds.join(modes, "activity_id")
+    return (_mode_speeds(activities, points)
             .groupBy("mode")
             .agg(F.count(F.lit(1)).alias("pair_count"), q.alias("q"))
             .select("mode", "pair_count", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def speed_profile_by_hour(activities: DataFrame, points: DataFrame,
+                          accuracy: int = 10000) -> DataFrame:
+    """Per lower-cased mode and hour of day (of the later point): pairs, p50 and p90 speed."""
+    q = F.percentile_approx("speed", [0.5, 0.9], accuracy)
+    return (_mode_speeds(activities, points)
+            .groupBy("mode", F.hour("date_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("pair_count"), q.alias("q"))
+            .select("mode", "hour", "pair_count", F.col("q")[0].alias("p50"),
+                    F.col("q")[1].alias("p90")))
+
+
 def approx_top_cells(points: DataFrame, k: int = 100) -> DataFrame:
     """The k most visited cells by point count.
 
