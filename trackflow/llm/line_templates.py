@@ -12,6 +12,7 @@ dropped from the others.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,58 +25,58 @@ from trackflow.llm.tokens import slices
 from trackflow.session import new_work_dir
 
 FIELD = "<*>"
-_WITH_DIGIT = re.compile(r"\S*\d\S*")
+_DIGIT = re.compile(r"\d")
 
 
-def line_template(line: str, min_words: int) -> tuple[int, list[str]] | None:
-    """Hash of a line's words with variable fields masked, and the words; None if it is short."""
-    words = _WITH_DIGIT.sub(FIELD, line).split()
-    if len(words) < min_words:
-        return None
-    return _signed(" ".join(words)), words
+def line_words(line: str) -> list[str]:
+    """A line's words, with those that hold a digit masked."""
+    words = line.split()
+    if _DIGIT.search(line):
+        words = [FIELD if _DIGIT.search(word) else word for word in words]
+    return words
 
 
-def _signed(text: str) -> int:
-    value = xxhash.xxh64_intdigest(text.encode())
+def template_hash(words: list[str]) -> int:
+    """Signed 64-bit hash of a sequence of words."""
+    value = xxhash.xxh64_intdigest(" ".join(words).encode())
     return value - (1 << 64) if value >> 63 else value
 
 
+def word_marks(words: list[str]) -> str:
+    """One printable character per word, by its checksum; different words seldom share one."""
+    return bytes([33 + zlib.crc32(word.encode()) % 94 for word in words]).decode()
+
+
 def _document_lines(documents: DataFrame, min_words: int, leading_words: int) -> DataFrame:
-    """Distinct templates of each document: doc_id, template, leaf and short hashes of the words."""
+    """Distinct templates of each document: doc_id, template, leaf and a mark per word."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen = set()
                 for line in text.split("\n"):
-                    found = line_template(line, min_words)
-                    if found and found[0] not in seen:
-                        template, words = found
+                    words = line_words(line)
+                    template = template_hash(words)
+                    if len(words) >= min_words and template not in seen:
                         seen.add(template)
-                        leaf = _signed(f"{len(words)} {' '.join(words[:leading_words])}")
-                        rows.append((doc_id, template, leaf,
-                                     [hash_word(word) for word in words]))
+                        leaf = template_hash([str(len(words)), *words[:leading_words]])
+                        rows.append((doc_id, template, leaf, word_marks(words)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
-                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())))],
-                    names=["doc_id", "template", "leaf", "words"])
+                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
+                    names=["doc_id", "template", "leaf", "marks"])
 
     return (documents.filter("doc_id is not null and text is not null")
             .select(F.col("doc_id").cast("bigint"), "text")
-            .mapInArrow(read, "doc_id bigint, template bigint, leaf bigint, words array<int>"))
-
-
-def hash_word(word: str) -> int:
-    """A word's hash in 31 bits."""
-    return xxhash.xxh32_intdigest(word) >> 1
+            .mapInArrow(read, "doc_id bigint, template bigint, leaf bigint, marks string"))
 
 
 def recurring_templates(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Templates found in several documents, with the first of these: template, first_doc."""
-    templates = (lines.groupBy("template", "leaf")
-                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-                      F.first("words").alias("words")))
+    # the marks follow from the template; as a key they need no sorting aggregate
+    templates = (lines.groupBy("template", "leaf", "marks")
+                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
     same = (templates.filter("first_doc < last_doc")
             .select("template", "first_doc"))
     # leaves with several templates; the others have no field left to generalise
@@ -83,18 +84,18 @@ def recurring_templates(lines: DataFrame, min_similarity: float) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("many"), F.min("first_doc").alias("low"),
                    F.max("last_doc").alias("high"))
               .filter("many > 1 and low < high").select("leaf", "many"))
-    varied = templates.join(leaves, "leaf")
-    votes = (varied.select("leaf", "many", F.posexplode("words").alias("position", "word"))
-             .groupBy("leaf", "many", "position", "word").agg(F.count(F.lit(1)).alias("votes"))
-             .filter(F.col("votes") * 2 > F.col("many")))
+    varied = (templates.join(leaves, "leaf").withColumn("marks", F.split("marks", "")))
     # at most one word a position has over half the votes, so a list is no longer than a line
-    constants = (votes.groupBy("leaf")
-                 .agg(F.map_from_entries(F.collect_list(F.struct("position", "word")))
+    constants = (varied.select("leaf", "many", F.posexplode("marks").alias("position", "mark"))
+                 .groupBy("leaf", "many", "position", "mark").agg(F.count(F.lit(1)).alias("votes"))
+                 .filter(F.col("votes") * 2 > F.col("many"))
+                 .groupBy(F.col("leaf").alias("of"))
+                 .agg(F.map_from_entries(F.collect_list(F.struct("position", "mark")))
                       .alias("constants")))
-    agreeing = F.size(F.filter(F.transform("words", lambda word, at: F.when(
-        F.try_element_at("constants", at) == word, True)), lambda same_word: same_word.isNotNull()))
-    general = (varied.join(constants.withColumnRenamed("leaf", "of"), F.col("leaf") == F.col("of"))
-               .filter(agreeing >= F.size("words") * F.lit(min_similarity))
+    agreeing = F.size(F.filter("marks", lambda mark, at: F.coalesce(
+        F.try_element_at("constants", at) == mark, F.lit(False))))
+    general = (varied.join(constants, F.col("leaf") == F.col("of"))
+               .filter(agreeing >= F.size("marks") * F.lit(min_similarity))
                .select("leaf", "template", "first_doc", "last_doc"))
     groups = (general.groupBy("leaf").agg(F.min("first_doc").alias("start"),
                                           F.max("last_doc").alias("end"))
@@ -131,8 +132,7 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = 5, leading_words
                 counts.append(0)
                 continue
             gone, old = set(gone.tolist()), text.split("\n")
-            new = [line for line in old
-                   if (line_template(line, min_words) or (None,))[0] not in gone]
+            new = [line for line in old if template_hash(line_words(line)) not in gone]
             kept.append("\n".join(new))
             counts.append(len(old) - len(new))
         return pd.DataFrame({"text": kept, "lines_dropped": counts})
