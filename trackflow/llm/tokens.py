@@ -6,11 +6,13 @@ import functools
 import os
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 # separates words that are encoded together; a control character that texts hardly hold
 _MARK = "\x01"
+_PLAIN_MARK = "|"  # the same between words of ASCII letters
 # texts on which word-wise and whole encoding must agree before words are encoded apart
+_PLAIN_PROBE = "the quick brown fox jumps over a lazy dog while zebras xylograph unquestionably"
 _PROBES = ("one two", "One,  two\nthree.", "it's 12 o'clock \n (now) ", "Été naïve 你好 x")
 
 
@@ -28,7 +30,7 @@ class TextEncoder:
     encode every text as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 1_200_000):
         self._tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._dtype = np.dtype("<u2" if self.id_bytes == 2 else "<u4")
@@ -39,6 +41,14 @@ class TextEncoder:
         self._by_word = self._mark is not None and all(
             self._ids(text) == [i for word in text.split() for i in self._ids(word)]
             for text in _PROBES)
+        # lower-case words of ASCII letters need no normalising, which takes half the time
+        self._plain = Tokenizer.from_file(path)
+        self._plain.normalizer = normalizers.Sequence([])
+        self._plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        plain_mark = self._plain.encode(_PLAIN_MARK, add_special_tokens=False).ids
+        probe = self._plain.encode(_PLAIN_PROBE, add_special_tokens=False).ids
+        self._plain_mark = plain_mark[0] if len(plain_mark) == 1 else None
+        self._plain_differs = self._plain_mark is None or probe != self._ids(_PLAIN_PROBE)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,22 +74,29 @@ class TextEncoder:
             core = word.rstrip(".,")
             if core and core.isascii() and core.isalpha():
                 parts[word] = (core.lower(), word[len(core):])
-        missing = words.difference(parts)
-        missing.update(part for pair in parts.values() for part in pair)
-        self._encode_words([word for word in missing if word not in self._known])
+        cores = {core for core, _ in parts.values()}.difference(self._known)
+        others = words.difference(parts).union(tail for _, tail in parts.values())
+        others = others.difference(self._known)
+        if self._plain_differs:
+            others |= cores
+        else:
+            self._encode_words(self._plain, list(cores), _PLAIN_MARK, self._plain_mark)
+        for word in [word for word in others if _MARK in word]:
+            self._known[word] = self._pack(self._ids(word))
+            others.remove(word)
+        self._encode_words(self._tokenizer, list(others), _MARK, self._mark)
         for word, (core, tail) in parts.items():
             self._known[word] = self._known[core] + self._known[tail]
 
-    def _encode_words(self, words: list[str], together: int = 200) -> None:
-        plain = [word for word in words if _MARK not in word]
-        for word in words:
-            if _MARK in word:
-                self._known[word] = self._pack(self._ids(word))
-        for at in range(0, len(plain), together):
-            group = plain[at:at + together]
-            ids = np.array(self._ids(f" {_MARK} ".join(group) + f" {_MARK}"), self._dtype)
+    def _encode_words(self, tokenizer: Tokenizer, words: list[str], mark: str, mark_id: int,
+                      together: int = 200) -> None:
+        """Encode words that do not hold the mark, many at a time, and cut the ids at the marks."""
+        for at in range(0, len(words), together):
+            group = words[at:at + together]
+            ids = np.array(tokenizer.encode(f" {mark} ".join(group) + f" {mark}",
+                                            add_special_tokens=False).ids, self._dtype)
             packed, start = ids.tobytes(), 0
-            for word, end in zip(group, np.flatnonzero(ids == self._mark).tolist(), strict=True):
+            for word, end in zip(group, np.flatnonzero(ids == mark_id).tolist(), strict=True):
                 self._known[word] = packed[start * self.id_bytes:end * self.id_bytes]
                 start = end + 1
 
