@@ -74,17 +74,17 @@ def _document_lines(documents: DataFrame, min_words: int, leading_words: int) ->
 
 def recurring_templates(lines: DataFrame, min_similarity: float) -> DataFrame:
     """Templates found in several documents, with the first of these: template, first_doc."""
-    # the marks follow from the template; as a key they need no sorting aggregate
-    templates = (lines.groupBy("template", "leaf", "marks")
-                 .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")))
-    same = (templates.filter("first_doc < last_doc")
-            .select("template", "first_doc"))
-    # leaves with several templates; the others have no field left to generalise
+    reach = (F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    templates = lines.groupBy("template", "leaf").agg(*reach).checkpoint()
+    same = templates.filter("first_doc < last_doc").select("template", "first_doc")
+    # leaves with several templates, a small part of all; the others have no field left to generalise
     leaves = (templates.groupBy("leaf")
               .agg(F.count(F.lit(1)).alias("many"), F.min("first_doc").alias("low"),
                    F.max("last_doc").alias("high"))
               .filter("many > 1 and low < high").select("leaf", "many"))
-    varied = (templates.join(leaves, "leaf").withColumn("marks", F.split("marks", "")))
+    # the marks follow from the template; as a key they need no sorting aggregate
+    varied = (lines.join(leaves, "leaf").groupBy("leaf", "many", "template", "marks").agg(*reach)
+              .withColumn("marks", F.split("marks", "")).checkpoint())
     # at most one word a position has over half the votes, so a list is no longer than a line
     constants = (varied.select("leaf", "many", F.posexplode("marks").alias("position", "mark"))
                  .groupBy("leaf", "many", "position", "mark").agg(F.count(F.lit(1)).alias("votes"))
@@ -114,7 +114,7 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = 5, leading_words
     lines repeated within a single document.  Documents without a doc_id or text
     stay as they are.  Rows that share a doc_id count as one document.
     """
-    path = new_work_dir(documents.sparkSession, "line-templates")
+    path = new_work_dir(documents.sparkSession, "line-templates")  # also readies checkpoints
     _document_lines(documents, min_words, leading_words).write.parquet(path)
     lines = documents.sparkSession.read.parquet(path)
     dropped = (lines.select("doc_id", "template")
