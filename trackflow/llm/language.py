@@ -126,8 +126,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, lang_score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = [], []
-        for at in range(0, len(texts), 200):
-            part = broadcast.value.predict(texts.iloc[at:at + 200].tolist())
+        for at in range(0, len(texts), 100):
+            part = broadcast.value.predict(texts.iloc[at:at + 100].tolist())
             names += part[0]
             scores += part[1]
         return pd.DataFrame({"lang_pred": names, "lang_score": scores})

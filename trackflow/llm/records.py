@@ -69,8 +69,10 @@ def write_token_records(documents: DataFrame, path: str, tokenizer: str, end_id:
 
     Files and the records in them are in ascending doc_id order, documents
     without an id first.  Each document's ids end with ``end_id``; a null text
-    counts as empty.  Then the files are scanned once to write ``path``/index:
-    doc_id, file, offset, length (whole record) and n_tokens.
+    counts as empty.  Then the files are read back once, which verifies them, to
+    write ``path``/index: doc_id, file, offset, length (of the whole record),
+    file_start (ids before it in its file), n_tokens and ids_crc32 (of the ids as
+    unsigned 32-bit integers).
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                             F.coalesce("text", F.lit("")).alias("text"))
@@ -92,32 +94,23 @@ def write_token_records(documents: DataFrame, path: str, tokenizer: str, end_id:
      .mapInArrow(encode, "record binary")
      .select(F.col("record").cast("string"))
      .write.option("lineSep", "\n").text(f"{path}/data"))
-    id_bytes = text_encoder(tokenizer).id_bytes
-    (_scan(documents.sparkSession, path, id_bytes, with_ids=False)
-     .select("doc_id", "file", "offset", "length", "n_tokens")
-     .write.parquet(f"{path}/index"))
+    _scan(documents.sparkSession, path, text_encoder(tokenizer).id_bytes).write.parquet(f"{path}/index")
 
 
-def _scan(spark: SparkSession, path: str, id_bytes: int, with_ids: bool) -> DataFrame:
-    """Every record of the files: its place, start within its file, length and ids."""
-    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    names = ["doc_id", "file", "offset", "length", "file_start", "n_tokens", "ids"]
+def _scan(spark: SparkSession, path: str, id_bytes: int) -> DataFrame:
+    """Read all record files and describe every record."""
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["doc_id", "file", "offset", "length", "file_start", "n_tokens", "ids_crc32"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 file, rows, tokens = batch.column(0)[at].as_py(), [], 0
                 for offset, body in unframe(batch.column(1)[at].as_py()):
-                    doc_id, many = struct.unpack_from(_DOC, body)[0], (len(body) - 8) // id_bytes
-                    ids = (np.frombuffer(body, f"<u{id_bytes}", offset=8).astype("<u4").tobytes()
-                           if with_ids else None)
-                    rows.append((None if doc_id == _NO_ID else doc_id, file, offset,
-                                 len(body) + _FRAME_BYTES, tokens, many, ids))
-                    tokens += many
-                    if len(rows) == 1000:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
-                        rows = []
+                    doc_id, ids = read_body(body, id_bytes)
+                    rows.append((doc_id, file, offset, len(body) + _FRAME_BYTES, tokens,
+                                 len(ids) // 4, zlib.crc32(ids)))
+                    tokens += len(ids) // 4
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
@@ -125,24 +118,26 @@ def _scan(spark: SparkSession, path: str, id_bytes: int, with_ids: bool) -> Data
     return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/data")
             .select("path", "content")
             .mapInArrow(read, "doc_id bigint, file string, offset bigint, length bigint, "
-                              "file_start bigint, n_tokens bigint, ids binary"))
+                              "file_start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
-def read_token_records(spark: SparkSession, path: str, id_bytes: int = 2) -> DataFrame:
-    """Read record files back: doc_id, start, n_tokens and ids of every document.
+def read_body(body: bytes, id_bytes: int) -> tuple[int | None, bytes]:
+    """Document id and token ids, as unsigned 32-bit integers, of a record's body."""
+    doc_id = struct.unpack_from(_DOC, body)[0]
+    ids = np.frombuffer(body, f"<u{id_bytes}", offset=8).astype("<u4").tobytes()
+    return None if doc_id == _NO_ID else doc_id, ids
 
-    ``start`` counts the ids of all documents before it, over all files; ids
-    are unsigned 32-bit integers.  The index gives each file's total.
-    """
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index with ``start``, the number of ids of all documents before, over all files."""
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("bigint")
     before = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+    index = spark.read.parquet(f"{path}/index")
     # one row per file
-    totals = (spark.read.parquet(f"{path}/index").groupBy("file")
-              .agg(F.sum("n_tokens").alias("tokens"))
+    totals = (index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
               .select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before")))
-    return (_scan(spark, path, id_bytes, with_ids=True).join(totals, "file")
-            .select("doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens",
-                    "ids"))
+    return (index.join(totals, "file")
+            .withColumn("start", F.col("before") + F.col("file_start")).drop("before", "file_start"))
 
 
 def read_chosen_records(spark: SparkSession, path: str, chosen: DataFrame,
@@ -162,10 +157,10 @@ def read_chosen_records(spark: SparkSession, path: str, chosen: DataFrame,
                 content = batch.column(0)[at].as_py()
                 bodies = [next(unframe(content[p["offset"]:p["offset"] + p["length"]]))[1]
                           for p in batch.column(1)[at].as_py()]
+                found = [read_body(body, id_bytes) for body in bodies]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([struct.unpack_from(_DOC, b)[0] for b in bodies], pa.int64()),
-                     pa.array([np.frombuffer(b, f"<u{id_bytes}", offset=8).astype("<u4").tobytes()
-                               for b in bodies], pa.binary())], names=["doc_id", "ids"])
+                    [pa.array([doc_id for doc_id, _ in found], pa.int64()),
+                     pa.array([ids for _, ids in found], pa.binary())], names=["doc_id", "ids"])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
              .load(f"{path}/data").select("path", "content"))
@@ -178,8 +173,7 @@ def token_record_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns doc_id, start, n_tokens and the checksum of its ids.
     """
-    path, tokenizer = new_work_dir(spark, "token-records"), default_tokenizer()
-    write_token_records(spark.read.parquet(f"{tables_dir}/documents.parquet"), path, tokenizer,
-                        end_id=2)
-    return (read_token_records(spark, path, text_encoder(tokenizer).id_bytes)
-            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+    path = new_work_dir(spark, "token-records")
+    write_token_records(spark.read.parquet(f"{tables_dir}/documents.parquet"), path,
+                        default_tokenizer(), end_id=2)
+    return read_index(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")

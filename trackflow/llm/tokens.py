@@ -24,13 +24,13 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes texts with a tokenizer file of the tokenizers library, without special tokens.
 
-    Many tokenizers drop white space, so a word's ids do not depend on its
-    neighbours.  For those (tested on a few probes) each distinct word is
+    Some tokenizers drop white space and case, so a word's ids do not depend on
+    its neighbours.  For those (tested on a few probes) each distinct word is
     encoded once and remembered, up to ``max_words`` words.  Other tokenizers
     encode every text as a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 1_200_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         self._tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._dtype = np.dtype("<u2" if self.id_bytes == 2 else "<u4")
@@ -38,7 +38,8 @@ class TextEncoder:
         self._known: dict[str, bytes] = {"": b""}
         mark = self._ids(_MARK)
         self._mark = mark[0] if len(mark) == 1 else None
-        self._by_word = self._mark is not None and all(
+        lowers = self._ids(_PLAIN_PROBE) == self._ids(_PLAIN_PROBE.title())
+        self._by_word = lowers and self._mark is not None and all(
             self._ids(text) == [i for word in text.split() for i in self._ids(word)]
             for text in _PROBES)
         # lower-case words of ASCII letters need no normalising, which takes half the time
@@ -69,24 +70,26 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; a plain word's trailing stops and commas are a token run of their own."""
-        parts = {}
+        plain, cores, tails = [], [], []
         for word in words:
             core = word.rstrip(".,")
-            if core and core.isascii() and core.isalpha():
-                parts[word] = (core.lower(), word[len(core):])
-        cores = {core for core, _ in parts.values()}.difference(self._known)
-        others = words.difference(parts).union(tail for _, tail in parts.values())
-        others = others.difference(self._known)
+            if core.isascii() and core.isalpha():
+                plain.append(word)
+                cores.append(core.lower())
+                tails.append(word[len(core):])
+        new = set(cores).difference(self._known)
+        others = words.difference(plain).union(tails).difference(self._known)
         if self._plain_differs:
-            others |= cores
+            others |= new
         else:
-            self._encode_words(self._plain, list(cores), _PLAIN_MARK, self._plain_mark)
+            self._encode_words(self._plain, list(new), _PLAIN_MARK, self._plain_mark)
         for word in [word for word in others if _MARK in word]:
             self._known[word] = self._pack(self._ids(word))
             others.remove(word)
         self._encode_words(self._tokenizer, list(others), _MARK, self._mark)
-        for word, (core, tail) in parts.items():
-            self._known[word] = self._known[core] + self._known[tail]
+        known = self._known
+        for word, core, tail in zip(plain, cores, tails):
+            known[word] = known[core] + known[tail] if tail else known[core]
 
     def _encode_words(self, tokenizer: Tokenizer, words: list[str], mark: str, mark_id: int,
                       together: int = 200) -> None:
@@ -108,7 +111,8 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def slices(batch, rows: int = 200):
-    """Cut an Arrow batch into small ones, so that few texts are Python objects at a time."""
+def slices(batch, text_bytes: int = 4 << 20):
+    """Cut an Arrow batch into parts of about that size, so that few texts are Python objects at a time."""
+    rows = max(1, text_bytes * batch.num_rows // max(1, batch.nbytes))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
