@@ -111,15 +111,32 @@ def _check(users: DataFrame, activities: DataFrame, points: DataFrame, report: s
     return checks
 
 
+def _publish(tables: dict[str, DataFrame], stage: str, target_dir: str,
+             report: str | None = None) -> list[DataFrame]:
+    """Write users, activities and trackpoints to staging, check them, then replace the targets.
+
+    Staged tables are complete before a target is touched.  So a failed check or
+    an earlier failure leaves the targets as they were, and the sources may lie
+    in the target folder.
+    """
+    staged = {name: _write(df, f"{stage}/tables/{name}") for name, df in tables.items()}
+    if report:
+        _check(staged["users"], staged["activities"], staged["trackpoints"], f"{stage}/integrity")
+    written = [_write(df, f"{target_dir}/{name}") for name, df in staged.items()]
+    if report:
+        _write(tables["users"].sparkSession.read.parquet(f"{stage}/integrity"), report)
+    return written
+
+
 def load_dataset(spark: SparkSession, landing: Landing, target_dir: str,
                  max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
     """Full refresh of users, activities, trackpoints and rejects under ``target_dir``.
 
     Steps: parse and stage the track files; fail before writing anything if
     two accepted files share an activity id; apply the exactly matching labels
-    of labelled users; number the points; write every table; check keys and
-    references; write the label coverage and audit reports.  Returns the
-    written activities.
+    of labelled users; number the points; stage every table and check keys and
+    references; replace the target tables; write the label coverage and audit
+    reports.  Returns the written activities.
     """
     stage = new_work_dir(spark, "load-stage")
     built = build_from_landing(spark, landing, stage, max_points)
@@ -131,11 +148,11 @@ def load_dataset(spark: SparkSession, landing: Landing, target_dir: str,
                                  landing.labeled_ids)
     points = I.assign_point_ids(built.points).select(*POINT_COLUMNS)
 
-    users_w = _write(users, f"{target_dir}/users")
-    activities_w = _write(activities.select(*ACTIVITY_COLUMNS), f"{target_dir}/activities")
-    points_w = _write(points.sortWithinPartitions("activity_id", "id"), f"{target_dir}/trackpoints")
+    users_w, activities_w, _ = _publish(
+        {"users": users, "activities": activities.select(*ACTIVITY_COLUMNS),
+         "trackpoints": points.sortWithinPartitions("activity_id", "id")},
+        stage, target_dir, report=f"{target_dir}/integrity")
     _write(built.rejects, f"{target_dir}/ingest_rejects")
-    _check(users_w, activities_w, points_w, f"{target_dir}/integrity")
     _write(LB.label_coverage(users_w, activities_w, labels, landing.label_lines,
                              landing.labeled_ids), f"{target_dir}/label_coverage")
     _write(LB.verify_modes(users_w, activities_w, labels, landing.label_lines,
@@ -190,9 +207,8 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
                  .join(store.users.select("id"), "id", "left_anti"))
     users = store.users.select("id", "has_labels").unionByName(new_users)
 
-    _write(users, f"{target_dir}/users")
-    _write(activities, f"{target_dir}/activities")
-    _write(points.sortWithinPartitions("activity_id", "id"), f"{target_dir}/trackpoints")
+    _publish({"users": users, "activities": activities,
+              "trackpoints": points.sortWithinPartitions("activity_id", "id")}, stage, target_dir)
     _write(built.rejects, f"{target_dir}/ingest_rejects")
     return spark.read.parquet(f"{target_dir}/activities")
 
