@@ -222,10 +222,10 @@ def assign_point_ids(points: DataFrame, partitions: int | None = None) -> DataFr
     part_offsets = totals.select("part", before_part.alias("part_offset"))
     in_part = Window.partitionBy("part").orderBy("user_id", "activity_id")
     offsets = (ranged.join(F.broadcast(part_offsets), "part")
-               .select("activity_id",
+               .select("user_id", "activity_id",
                        (F.col("part_offset") + F.sum("n").over(in_part) - F.col("n"))
                        .alias("offset")))
-    return (points.join(offsets, "activity_id")
+    return (points.join(offsets, ["user_id", "activity_id"])
             .withColumn("id", (F.col("offset") + F.col("seq")).cast("long"))
             .drop("offset"))
 
