@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import data_root, rows
+from trackflow.functions.graph import connected_components
 from trackflow.operators import approx as AP
 from trackflow.operators import places as PL
 from trackflow.sources.tables import ACTIVITIES_SCHEMA, POINTS_SCHEMA
@@ -51,7 +52,7 @@ def test_connected_components_on_a_long_chain(spark):
     nodes = [f"n{i:03d}" for i in range(40)]
     edges = spark.createDataFrame([(nodes[i + 1], nodes[i]) for i in range(39)]
                                   + [("x", "y")], "src string, dst string")
-    got = dict(rows(PL.connected_components(edges)))
+    got = dict(rows(connected_components(edges)))
     assert all(got[n] == "n000" for n in nodes) and got["x"] == got["y"] == "x"
 
 
@@ -187,7 +188,7 @@ def test_connected_components_match_recursive_sql(spark):
     rng = np.random.default_rng(3)
     nodes = [f"u{i:02d}" for i in range(30)]
     edges = sorted({tuple(sorted(rng.choice(nodes, 2, replace=False))) for _ in range(25)})
-    got = sorted(rows(PL.connected_components(
+    got = sorted(rows(connected_components(
         spark.createDataFrame(edges, "src string, dst string"))))
     con = duckdb.connect()
     con.execute("CREATE TABLE pairs AS SELECT * FROM (VALUES " +

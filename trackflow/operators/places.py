@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from trackflow import constants as C
 from trackflow.functions.geo import grid_cell
+from trackflow.functions.graph import connected_components
 from trackflow.functions.tracks import with_previous
 
 
@@ -68,7 +69,8 @@ def user_slots(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Distinct (cell, clock hour, user) slots at which users recorded points."""
     per_activity = (with_cells(points.select("activity_id", "lat", "lon", "date_time"))
                     .select("activity_id", "cell_lat", "cell_lon",
-                            F.date_trunc("hour", "date_time").alias("hour"))
+                            # day and hour as written, whatever clock changes the session's zone has
+                            F.struct(F.to_date("date_time"), F.hour("date_time")).alias("hour"))
                     .distinct())
     return (per_activity.join(_owners(activities), "activity_id")
             .select("cell_lat", "cell_lon", "hour", "user_id").distinct())
@@ -90,42 +92,12 @@ def user_colocation(activities: DataFrame, points: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("shared_slots")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest reachable node of every node of an undirected graph.
-
-    ``edges`` has string columns src and dst.  Min-label propagation: every
-    round each node takes the smallest label among itself and its neighbours;
-    the loop stops when no label changes.  Labels are checkpointed each round
-    to keep the plan short.
-    """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct()
-            .repartition(parts, "src")
-            .checkpoint())
-    labels = (both.select(F.col("src").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer") < F.col("label"), F.lit(False)))
-                           .alias("changed"))
-                   .checkpoint())
-        labels = updated.select("node", "label")
-        if updated.filter("changed").limit(1).count() == 0:
-            break
-    return labels
-
-
 def colocation_components(activities: DataFrame, points: DataFrame) -> DataFrame:
     """Communities of co-located users: each user with the smallest user reachable."""
     pairs = user_colocation(activities, points)
     edges = pairs.select(F.col("user_a").alias("src"), F.col("user_b").alias("dst"))
     return (connected_components(edges)
-            .select(F.col("node").alias("user_id"), F.col("label").alias("component_id")))
+            .select(F.col("node").alias("user_id"), F.col("component").alias("component_id")))
 
 
 def cell_transitions(points: DataFrame) -> DataFrame:
@@ -142,7 +114,7 @@ def cell_transitions(points: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-              max_rounds: int = 2000, rounds_per_job: int = 20) -> DataFrame:
+              rounds_per_job: int = 20) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport and dangling mass.
 
     ``edges``: src, dst (any comparable node key) and weight.  Returns the
@@ -153,8 +125,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     fixed point is proportional to the solution of z = d*M*z + (1-d)/N, which
     needs no global sum per round.  That lets ``rounds_per_job`` rounds run as
     one Spark job; each round reads the previous ranks once (every node row
-    meets its out-links and emits its own row plus one contribution per
-    link).  After each job the ranks are checkpointed and one number, the
+    meets its out-links and a link to itself that carries the old rank).  After each job the ranks are checkpointed and one number, the
     change over the job's last round, reaches the driver; the ranks are
     normalised to sum 1 at the end.
     """
@@ -162,39 +133,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     # the links are partitioned once by node, so each round moves only the ranks
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = (edges.select(F.col("src").alias("node"))
+             .unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
     links = (edges.join(out_weight, "src")
              .select(F.col("src").alias("node"), "dst",
-                     (F.col("weight") / F.col("out_w")).alias("share"))
+                     (F.col("weight") / F.col("out_w")).alias("share"), F.lit(False).alias("own"))
+             .unionByName(nodes.select("node", F.col("node").alias("dst"), F.lit(0.0).alias("share"),
+                                       F.lit(True).alias("own")))
              .repartition(parts, "node")
              .checkpoint())
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
 
     def step(ranks: DataFrame) -> DataFrame:
-        own = F.struct(F.col("node").alias("to"), F.col("z").alias("old"),
-                       F.lit(0.0).alias("c"))
-        sent = F.struct(F.col("dst").alias("to"), F.lit(None).cast("double").alias("old"),
-                        (F.col("z") * F.col("share")).alias("c"))
-        rows = (ranks.join(links, "node", "left")
-                .select(F.explode(F.when(F.col("dst").isNull(), F.array(own))
-                                  .otherwise(F.array(own, sent))).alias("r"))
-                .select("r.*"))
+        rows = (ranks.join(links, "node")
+                .select(F.col("dst").alias("to"), F.when(F.col("own"), F.col("z")).alias("old"),
+                        (F.col("z") * F.col("share")).alias("c")))
         return (rows.groupBy(F.col("to").alias("node"))
                 .agg(F.max("old").alias("old"), F.sum("c").alias("inflow"))
                 .select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("z"),
                         "old"))
 
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1, or ranks never settle")
     ranks = nodes.withColumn("z", F.lit(1.0 / n))
-    done = 0
-    while done < max_rounds:
+    while True:  # each round shrinks the change by the damping factor, so this ends
         for _ in range(rounds_per_job - 1):
             ranks = step(ranks).drop("old")
         ranks = step(ranks).checkpoint()
-        done += rounds_per_job
         change = ranks.agg(F.sum(F.abs(F.col("z") - F.col("old")))).collect()[0][0]
         ranks = ranks.drop("old")
         if change < tolerance:
