@@ -14,10 +14,10 @@ import dataclasses
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackflow.llm.tokens import slices
 
@@ -122,18 +122,18 @@ def train(documents: DataFrame, learn_from: Column, texts_per_language: int = 30
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents with lang_pred and lang_score; all their columns stay."""
     broadcast = documents.sparkSession.sparkContext.broadcast(model)
+    at = documents.columns.index("text")
 
-    @F.pandas_udf("lang_pred string, lang_score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = [], []
-        for at in range(0, len(texts), 100):
-            part = broadcast.value.predict(texts.iloc[at:at + 100].tolist())
-            names += part[0]
-            scores += part[1]
-        return pd.DataFrame({"lang_pred": names, "lang_score": scores})
-
-    return (documents.select(F.struct("*").alias("row"), predict("text").alias("found"))
-            .select("row.*", "found.lang_pred", "found.lang_score"))
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 1 << 18)):
+            names, scores = broadcast.value.predict(batch.column(at).to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                names=[*batch.schema.names, "lang_pred", "lang_score"])
+
+    schema = T.StructType([*documents.schema.fields, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("lang_score", T.DoubleType())])
+    return documents.mapInArrow(predict, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

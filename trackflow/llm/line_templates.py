@@ -15,11 +15,11 @@ import re
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackflow.llm.tokens import slices
 from trackflow.session import new_work_dir
@@ -123,26 +123,28 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = 5, leading_words
                .groupBy(F.col("doc_id").alias("of_doc"))
                .agg(F.collect_set("template").alias("templates")))
 
-    @F.pandas_udf("text string, lines_dropped int")
-    def without(texts: pd.Series, templates: pd.Series) -> pd.DataFrame:
-        kept, counts = [], []
-        for text, gone in zip(texts, templates):
-            if gone is None or text is None:
-                kept.append(text)
-                counts.append(0)
-                continue
-            gone, old = set(gone.tolist()), text.split("\n")
-            new = [line for line in old if template_hash(line_words(line)) not in gone]
-            kept.append("\n".join(new))
-            counts.append(len(old) - len(new))
-        return pd.DataFrame({"text": kept, "lines_dropped": counts})
+    at = documents.columns.index("text")
+
+    def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            texts, counts = [], []
+            for text, gone in zip(batch.column(at).to_pylist(), batch.column(-1).to_pylist()):
+                old = new = text.split("\n") if gone and text is not None else None
+                if old:
+                    gone = set(gone)
+                    new = [line for line in old if template_hash(line_words(line)) not in gone]
+                    text = "\n".join(new)
+                texts.append(text)
+                counts.append(len(old) - len(new) if old else 0)
+            columns = batch.columns[:-1]
+            columns[at] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())],
+                                             names=[*batch.schema.names[:-1], "lines_dropped"])
 
     rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("own"))
-    return (rows.join(dropped, F.col("own") == F.col("of_doc"), "left")
-            .withColumn("new", without(F.col("row.text"), F.col("templates")))
-            .select(*[F.col("new.text").alias("text") if name == "text" else F.col("row")[name]
-                      .alias(name) for name in documents.columns],
-                    F.col("new.lines_dropped").alias("lines_dropped")))
+    schema = T.StructType([*documents.schema.fields, T.StructField("lines_dropped", T.IntegerType())])
+    return (rows.join(dropped, F.col("own") == F.col("of_doc"), "left").select("row.*", "templates")
+            .mapInArrow(without, schema))
 
 
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def slices(batch, text_bytes: int = 4 << 20):
+def slices(batch, text_bytes: int = 1 << 20):
     """Cut an Arrow batch into parts of about that size, so that few texts are Python objects at a time."""
     rows = max(1, text_bytes * batch.num_rows // max(1, batch.nbytes))
     for at in range(0, batch.num_rows, rows):
