@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, stage tables or keep streaming progress write under
     it, because it is reachable from every executor and survives their loss.
+    A local session that names none gets a temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        root = tempfile.mkdtemp(prefix="trackflow-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints")
