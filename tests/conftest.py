@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from trackflow.session import DEFAULT_CONF
 
 TABLES = ["user_dirs", "labeled_ids", "plt_lines", "label_lines",
-          "geo_users", "geo_activities", "geo_points"]
+          "geo_users", "geo_activities", "geo_points", "trip_activities"]
 
 
 def data_root() -> str:

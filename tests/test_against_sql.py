@@ -15,6 +15,7 @@ from trackflow.operators import places as PL
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
+from trackflow.operators import reconcile as R
 from trackflow.plans import tables as TB
 
 REFERENCE_SQL = {
@@ -79,6 +80,9 @@ REFERENCE_SQL = {
     "append_rows": TB.APPEND_ROWS_SQL,
     "jdbc_roundtrip": TB.JDBC_ROUNDTRIP_SQL,
     "approx_top_cells": AP.APPROX_TOP_CELLS_SQL,
+    "mode_transitions": P.MODE_TRANSITIONS_SQL,
+    "reconcile_store": R.RECONCILE_STORE_SQL,
+    "drop_table": TB.DROP_TABLE_SQL,
 }
 
 

@@ -30,3 +30,4 @@ LABEL_LINES = "label_lines"
 STORE_USERS = "geo_users"
 STORE_ACTIVITIES = "geo_activities"
 STORE_POINTS = "geo_points"
+TRIP_ACTIVITIES = "trip_activities"

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackflow import constants as C
 from trackflow.operators import approx as AP
+from trackflow.operators import cleaning as CL
 from trackflow.operators import ingest as I
 from trackflow.operators import places as PL
 from trackflow.operators import labels as LB
@@ -16,12 +18,14 @@ from trackflow.operators import modes as MD
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
+from trackflow.operators import reconcile as R
 from trackflow.plans import load as LD
+from trackflow.plans import report as RP
 from trackflow.plans import tables as TB
 from trackflow.session import new_work_dir
 from trackflow.sources import landing as L
 from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, read_landing,
-                                      read_store, table_path)
+                                      read_store, read_table as read_stored_table, table_path)
 from trackflow.streaming import jobs as SJ
 
 
@@ -469,3 +473,35 @@ def speed_profile_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lower-cased mode and hour of day (of the later point): pairs, p50 and p90 speed."""
     s = read_store(spark, tables_dir)
     return AP.speed_profile_by_hour(s.activities, s.points)
+
+
+def mode_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one transport mode follows another in the travel study, per user."""
+    return P.mode_transitions(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES))
+
+
+def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer all standard questions and keep the answers in one table."""
+    return RP.answer_questions(read_store(spark, tables_dir), new_work_dir(spark, "answers"))
+
+
+def reconcile_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed activities are new, changed, the same or missing in the store."""
+    s = read_store(spark, tables_dir)
+    return R.reconcile_store(read_landing(spark, tables_dir).plt_lines, s.activities, s.points)
+
+
+def clean_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the stored tracks into a fresh folder; returns the kept points."""
+    return LD.clean_tracks(spark, read_store(spark, tables_dir), new_work_dir(spark, "clean"))
+
+
+def simplify_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points that keep each stored track's shape within ten metres."""
+    return CL.simplify_tracks(read_store(spark, tables_dir).points)
+
+
+def drop_table(spark: SparkSession, tables_dir: str, table_name: str = "trackpoints") -> DataFrame:
+    """Write the store's tables, drop one by name and list what remains."""
+    TB.write_tables(spark, read_store(spark, tables_dir))
+    return TB.drop_table(spark, table_name)

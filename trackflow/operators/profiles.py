@@ -7,7 +7,7 @@ then works on those small rows instead of on the points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackflow import constants as C
@@ -112,6 +112,22 @@ def hourly_profile(activities: DataFrame, points: DataFrame) -> DataFrame:
                  F.count_distinct("user_id").alias("user_count")))
 
 
+def mode_transitions(activities: DataFrame) -> DataFrame:
+    """Per user, how often one mode follows another, and the mean seconds between them.
+
+    Compares consecutive activities with a mode, by start and id.  The gap is
+    negative where the next activity starts before the earlier one ends.
+    """
+    order = Window.partitionBy("user_id").orderBy("start_date_time", "id")
+    moves = (activities.filter(F.col("transportation_mode").isNotNull())
+             .select("user_id", F.lower("transportation_mode").alias("from_mode"),
+                     F.lead(F.lower("transportation_mode")).over(order).alias("to_mode"),
+                     F.timestamp_diff("SECOND", F.col("end_date_time"),
+                                      F.lead("start_date_time").over(order)).alias("gap")))
+    return (moves.filter(F.col("to_mode").isNotNull()).groupBy("user_id", "from_mode", "to_mode")
+            .agg(F.count(F.lit(1)).alias("transition_count"), F.avg("gap").alias("mean_gap_seconds")))
+
+
 # Reference SQL (DuckDB) over views named like the stored tables.
 _METRICS_SQL = """
     WITH o AS (
@@ -172,6 +188,15 @@ FROM geo_activities a LEFT JOIN m ON m.activity_id = a.id
 WHERE a.transportation_mode IS NOT NULL GROUP BY 1, 2
 """
 
+MODE_TRANSITIONS_SQL = """
+WITH a AS (SELECT *, lower(transportation_mode) AS mode,
+                  row_number() OVER (PARTITION BY user_id ORDER BY start_date_time, id) AS n
+           FROM trip_activities WHERE transportation_mode IS NOT NULL)
+SELECT x.user_id, x.mode AS from_mode, y.mode AS to_mode, count(*) AS transition_count,
+       avg(date_diff('second', x.end_date_time, y.start_date_time)) AS mean_gap_seconds
+FROM a x JOIN a y ON y.user_id = x.user_id AND y.n = x.n + 1 GROUP BY 1, 2, 3
+"""
+
 MONTHLY_USER_ACTIVITY_SQL = """
 SELECT user_id, CAST(date_trunc('month', start_date_time) AS DATE) AS month,
        count(*) AS activity_count,

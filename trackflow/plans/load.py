@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from trackflow import constants as C
 from trackflow.operators import ingest as I
 from trackflow.operators import labels as LB
+from trackflow.operators.cleaning import corrected_times, judge_points
+from trackflow.operators.reconcile import POINT_VALUES, compare_points
 from trackflow.session import new_work_dir
 from trackflow.sources.landing import parsed_label_lines, scan_mode_labels
 from trackflow.sources.tables import Landing, Store
@@ -183,8 +185,10 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
     Built activities replace stored ones of the same id (mode NULL) and their
     points replace all stored points of that id; new points get ids above the
     stored maximum, consecutive in (user, activity, seq) order; new user
-    folders are added.  Outputs depend only on the inputs, so a rerun after a
-    stop at any point writes the same tables.  Returns the merged activities.
+    folders are added.  An activity whose stored points equal the landed ones
+    keeps them with their ids, so merging a delivery again changes nothing.
+    Outputs depend only on the inputs, so a rerun after a stop at any point
+    writes the same tables.  Returns the merged activities.
     """
     stage = new_work_dir(spark, "merge-stage")
     built = build_from_landing(spark, landing, stage, max_points)
@@ -196,11 +200,16 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
         built.activities.select(*ACTIVITY_COLUMNS))
 
     top = store.points.agg(F.max("id").alias("m")).collect()[0]["m"] or 0
-    new_points = (I.assign_point_ids(built.points)
+    redelivered = store.points.join(built_ids, F.col("activity_id") == built_ids["id"], "left_semi")
+    compared = _write(compare_points(built.points, redelivered, (*POINT_VALUES, "date_days")),
+                      f"{stage}/compared")
+    unchanged = compared.filter("first_difference is null").select("activity_id")
+    new_points = (I.assign_point_ids(built.points.join(unchanged, "activity_id", "left_anti"))
                   .withColumn("id", F.col("id") + F.lit(int(top)))
                   .select(*POINT_COLUMNS))
-    kept_points = (store.points.join(built_ids.withColumnRenamed("id", "activity_id"),
-                                     "activity_id", "left_anti").select(*POINT_COLUMNS))
+    replaced = (built_ids.withColumnRenamed("id", "activity_id")
+                .join(unchanged, "activity_id", "left_anti"))
+    kept_points = store.points.join(replaced, "activity_id", "left_anti").select(*POINT_COLUMNS)
     points = kept_points.unionByName(new_points)
 
     new_users = (I.build_users(landing.user_dirs, landing.labeled_ids)
@@ -213,6 +222,20 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
     return spark.read.parquet(f"{target_dir}/activities")
 
 
+def clean_tracks(spark: SparkSession, store: Store, target_dir: str,
+                 max_mps: float = 300.0) -> DataFrame:
+    """Write cleaned trackpoints, activities with corrected times, and the dropped points.
+
+    The dropped points keep their columns and gain drop_reason.  Returns the
+    kept points.
+    """
+    judged = _write(judge_points(store.points, max_mps), f"{new_work_dir(spark, 'clean-stage')}/judged")
+    kept = _write(judged.filter("drop_reason is null").drop("drop_reason"), f"{target_dir}/trackpoints")
+    _write(judged.filter("drop_reason is not null"), f"{target_dir}/dropped_points")
+    _write(corrected_times(store.activities, kept), f"{target_dir}/activities")
+    return kept
+
+
 # Reference SQL (DuckDB) for the returned activities, over views named like the tables.
 def _load_sql(body: str) -> str:
     return f"""

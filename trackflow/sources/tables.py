@@ -55,6 +55,7 @@ SCHEMAS = {
     C.STORE_USERS: USERS_SCHEMA,
     C.STORE_ACTIVITIES: ACTIVITIES_SCHEMA,
     C.STORE_POINTS: POINTS_SCHEMA,
+    C.TRIP_ACTIVITIES: ACTIVITIES_SCHEMA,
     C.USER_DIRS: USER_DIRS_SCHEMA,
     C.LABELED_IDS: LABELED_IDS_SCHEMA,
     C.PLT_LINES: FILE_LINES_SCHEMA,
