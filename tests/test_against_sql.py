@@ -16,6 +16,7 @@ from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
 from trackflow.operators import reconcile as R
+from trackflow.plans import erase as ER
 from trackflow.plans import tables as TB
 
 REFERENCE_SQL = {
@@ -82,6 +83,7 @@ REFERENCE_SQL = {
     "approx_top_cells": AP.APPROX_TOP_CELLS_SQL,
     "mode_transitions": P.MODE_TRANSITIONS_SQL,
     "reconcile_store": R.RECONCILE_STORE_SQL,
+    "erase_user": ER.ERASE_USER_SQL,
     "drop_table": TB.DROP_TABLE_SQL,
 }
 

@@ -7,6 +7,7 @@ import tempfile
 from collections import defaultdict
 
 from tests.conftest import data_root, rows
+from trackflow.__main__ import main
 from trackflow.operators import ingest as I
 from trackflow.sources.tables import read_landing
 from trackflow.sources.tree import read_landing_tree
@@ -45,3 +46,16 @@ def test_tree_round_trip_and_load(spark):
     assert sorted(rows(tree.labeled_ids)) == sorted(rows(tables.labeled_ids))
     assert sorted(rows(I.build_trackpoints(tree.plt_lines))) == \
         sorted(rows(I.build_trackpoints(tables.plt_lines)))
+
+
+def test_command_line_loads_a_folder(spark):
+    tables = read_landing(spark, os.path.join(data_root(), "odd"))
+    root = tempfile.mkdtemp(prefix="trackflow-tree-")
+    render(tables, root)
+    target = os.path.join(root, "tables")
+    assert main(["load_track_folder", root, "--target", target]) == 0
+    loaded = spark.read.parquet(f"{target}/activities")
+    built = I.build_activities(tables.plt_lines)
+    assert sorted(rows(loaded.select("id", "user_id"))) == sorted(rows(built.select("id", "user_id")))
+    assert spark.read.parquet(f"{target}/trackpoints").count() == \
+        I.build_trackpoints(tables.plt_lines).count()

@@ -4,7 +4,9 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (replacing what is there).  ``python -m trackflow --list`` names
-the jobs.
+the jobs.  To load a device export into a folder of tables:
+
+    python -m trackflow load_track_folder <export folder> --target <tables folder>
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet here")
+    parser.add_argument("--target", help="folder for the tables that load_track_folder writes")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and stop")
@@ -43,9 +46,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.tables_dir:
         parser.error(f"give a job ({', '.join(job_names())}) and a tables folder")
+    if args.target and args.job != "load_track_folder":
+        parser.error("--target goes with load_track_folder only")
     from trackflow.session import build_session
     spark = build_session(f"trackflow-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables_dir)
+    options = {"target_dir": args.target} if args.target else {}
+    result = getattr(jobs, args.job)(spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

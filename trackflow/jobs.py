@@ -19,6 +19,7 @@ from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
 from trackflow.operators import reconcile as R
+from trackflow.plans import erase as ER
 from trackflow.plans import load as LD
 from trackflow.plans import report as RP
 from trackflow.plans import tables as TB
@@ -26,6 +27,7 @@ from trackflow.session import new_work_dir
 from trackflow.sources import landing as L
 from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, read_landing,
                                       read_store, read_table as read_stored_table, table_path)
+from trackflow.sources.tree import read_landing_tree
 from trackflow.streaming import jobs as SJ
 
 
@@ -505,3 +507,15 @@ def drop_table(spark: SparkSession, tables_dir: str, table_name: str = "trackpoi
     """Write the store's tables, drop one by name and list what remains."""
     TB.write_tables(spark, read_store(spark, tables_dir))
     return TB.drop_table(spark, table_name)
+
+
+def erase_user(spark: SparkSession, tables_dir: str, user_id: str = "010") -> DataFrame:
+    """Copy all tables without one person's rows into a fresh folder; returns the row counts."""
+    return ER.erase_user(spark, read_landing(spark, tables_dir), read_store(spark, tables_dir),
+                         user_id, new_work_dir(spark, "erase"))
+
+
+def load_track_folder(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Full load of a device export, a folder with Data/ and labeled_ids.txt, into every table."""
+    return LD.load_dataset(spark, read_landing_tree(spark, tables_dir),
+                           target_dir or new_work_dir(spark, "load"))
