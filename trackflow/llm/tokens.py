@@ -26,16 +26,18 @@ class TextEncoder:
 
     Some tokenizers drop white space and case, so a word's ids do not depend on
     its neighbours.  For those (tested on a few probes) each distinct word is
-    encoded once and remembered, up to ``max_words`` words.  Other tokenizers
-    encode every text as a whole.
+    encoded once and remembered.  About ``max_words`` words are kept; those not
+    met for longest are forgotten first.  Other tokenizers encode every text as
+    a whole.
     """
 
-    def __init__(self, path: str, max_words: int = 250_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_file(path)
         self.id_bytes = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._dtype = np.dtype("<u2" if self.id_bytes == 2 else "<u4")
         self._max_words = max_words
         self._known: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         mark = self._ids(_MARK)
         self._mark = mark[0] if len(mark) == 1 else None
         lowers = self._ids(_PLAIN_PROBE) == self._ids(_PLAIN_PROBE.title())
@@ -61,10 +63,13 @@ class TextEncoder:
         """Each text's ids as packed little-endian integers of ``id_bytes`` bytes."""
         if not self._by_word:
             return [self._pack(self._ids(text)) for text in texts]
-        if len(self._known) > self._max_words:
-            self._known = {"": b""}
+        if 2 * len(self._known) > self._max_words:
+            self._older, self._known = self._known, {"": b""}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*split).difference(self._known))
+        new = set().union(*split).difference(self._known)
+        recalled = new.intersection(self._older)
+        self._known.update((word, self._older[word]) for word in recalled)
+        self._learn(new - recalled)
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
 
