@@ -31,3 +31,4 @@ STORE_USERS = "geo_users"
 STORE_ACTIVITIES = "geo_activities"
 STORE_POINTS = "geo_points"
 TRIP_ACTIVITIES = "trip_activities"
+TRIP_POINTS = "trip_points"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackflow import constants as C
 from trackflow.operators import approx as AP
 from trackflow.operators import cleaning as CL
+from trackflow.operators import contacts as CT
 from trackflow.operators import ingest as I
 from trackflow.operators import places as PL
 from trackflow.operators import labels as LB
@@ -519,3 +520,9 @@ def load_track_folder(spark: SparkSession, tables_dir: str, target_dir: str | No
     """Full load of a device export, a folder with Data/ and labeled_ids.txt, into every table."""
     return LD.load_dataset(spark, read_landing_tree(spark, tables_dir),
                            target_dir or new_work_dir(spark, "load"))
+
+
+def exposure_chain(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
+    """Everyone who can have caught something from ``source``, when and through whom."""
+    return CT.exposure_chain(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                             read_stored_table(spark, tables_dir, C.TRIP_POINTS), source)

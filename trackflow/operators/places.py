@@ -70,7 +70,8 @@ def user_slots(activities: DataFrame, points: DataFrame) -> DataFrame:
     per_activity = (with_cells(points.select("activity_id", "lat", "lon", "date_time"))
                     .select("activity_id", "cell_lat", "cell_lon",
                             # day and hour as written, whatever clock changes the session's zone has
-                            F.struct(F.to_date("date_time"), F.hour("date_time")).alias("hour"))
+                            F.struct(F.to_date("date_time").alias("day"),
+                                     F.hour("date_time").alias("of_day")).alias("hour"))
                     .distinct())
     return (per_activity.join(_owners(activities), "activity_id")
             .select("cell_lat", "cell_lon", "hour", "user_id").distinct())

@@ -56,6 +56,7 @@ SCHEMAS = {
     C.STORE_ACTIVITIES: ACTIVITIES_SCHEMA,
     C.STORE_POINTS: POINTS_SCHEMA,
     C.TRIP_ACTIVITIES: ACTIVITIES_SCHEMA,
+    C.TRIP_POINTS: POINTS_SCHEMA,
     C.USER_DIRS: USER_DIRS_SCHEMA,
     C.LABELED_IDS: LABELED_IDS_SCHEMA,
     C.PLT_LINES: FILE_LINES_SCHEMA,
