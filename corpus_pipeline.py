@@ -30,9 +30,7 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = (simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-              .filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    return docs.join(groups, "doc_id", "left_semi")
+    return simhash.first_of_each_group(docs, shingle_words=3, max_bits=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -109,3 +109,16 @@ def test_top_k_over_several_trees(spark):
     found = mtree.top_k(table, asked, 5, rows_per_tree=60, queries_per_block=9)
     assert sorted(tuple(row) for row in found.collect()) == sorted(expected)
     assert mtree.top_k(table.limit(0), asked).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = "one two three four five six seven"
+    rows = [(4, text), (2, text), (2, text), (2, "quite another text with this id"), (None, text),
+            (None, "a text without any id"), (None, "a text without any id"), (9, None), (8, "")]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)],
+                                 "doc_id long, text string, row int")
+    left = simhash.first_of_each_group(docs)
+    assert left.columns == docs.columns
+    assert sorted(((row.doc_id, row.text) for row in left.collect()), key=str) == sorted(
+        [(2, text), (2, "quite another text with this id"), (None, "a text without any id"), (8, "")],
+        key=str)

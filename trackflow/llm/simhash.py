@@ -51,15 +51,16 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint (signed 64-bit) of each document."""
+    """doc_id, text_key (a hash of the text) and fingerprint (signed 64-bit) of each document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             values = [fingerprint(text, shingle_words, seed) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(values, pa.int64())],
+                names=["doc_id", "text_key", "fingerprint"])
 
-    return (documents.select(F.col("doc_id").cast("bigint"), "text")
-            .mapInArrow(read, "doc_id bigint, fingerprint bigint"))
+    return (documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text"))
+            .mapInArrow(read, "doc_id bigint, text_key bigint, fingerprint bigint"))
 
 
 def _segment_counts(bits: Column) -> Column:
@@ -91,8 +92,8 @@ def _witnesses(bits: Column, counts: Column, cell: Column) -> Column:
 def link_fingerprints(heads: DataFrame, max_bits: int) -> DataFrame:
     """Links between fingerprints at most ``max_bits`` (1 or 2) apart, enough to connect them.
 
-    ``heads`` has distinct fingerprints with a head (their smallest doc_id);
-    returns src and dst, both heads.
+    ``heads`` has distinct fingerprints, each with a head that names it; returns
+    src and dst, both heads.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
@@ -116,24 +117,48 @@ def link_fingerprints(heads: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                     seed: int = 42) -> DataFrame:
-    """doc_id, fingerprint and component_id of every document.
+    """doc_id, text_key, fingerprint, component_id and group_key of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     component_id is the smallest doc_id reachable over links, the document's
     own if it has none.  Null and empty texts have fingerprint 0 and link like
     others.  Documents without an id take part but name no component, so theirs
-    is null if no linked document has an id.
+    is null if no linked document has an id.  group_key, a fingerprint of the
+    group, tells groups apart in any case.
     """
     checkpoint_root(documents.sparkSession)
     prints = fingerprints(documents, shingle_words, seed).checkpoint()
-    heads = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("head"))
-    components = connected_components(link_fingerprints(heads, max_bits))
-    named = (heads.join(components, F.col("head") == F.col("node"), "left")
-             .select("fingerprint", F.coalesce("component", "head").alias("component_id")))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    heads = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    # fingerprints are the nodes, so documents without an id or with a shared one are told apart
+    links = link_fingerprints(heads.select("fingerprint", F.col("fingerprint").alias("head")), max_bits)
+    grouped = (heads.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left")
+               .select("fingerprint", "first_id",
+                       F.coalesce("component", "fingerprint").alias("group_key")).checkpoint())
+    named = (grouped.join(grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id")),
+                          "group_key").drop("first_id"))
+    return (prints.join(named, "fingerprint")
+            .select("doc_id", "text_key", "fingerprint", "component_id", "group_key"))
+
+
+def first_of_each_group(documents: DataFrame, **settings) -> DataFrame:
+    """The documents without near duplicates: one row of each group, that with the smallest doc_id.
+
+    Rows that share a doc_id but not a text are different documents, and a
+    repeated row stays once.  Documents without an id give way to those with one.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = (near_duplicates(documents, **settings).groupBy("group_key")
+             .agg(F.min(order).alias("first"))
+             .select(F.struct("first.doc_id", "first.text_key").alias("first_key")))
+    keyed = documents.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"),
+                                      F.xxhash64("text").alias("text_key")).alias("row_key"),
+                             F.struct("*").alias("row"))
+    return (keyed.join(first, F.col("row_key") == F.col("first_key"), "left_semi")
+            .dropDuplicates(["row_key"]).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, fingerprints as 16 hexadecimal digits."""
     return (near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-            .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                    "component_id"))
