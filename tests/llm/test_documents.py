@@ -70,6 +70,18 @@ def test_recurring_lines_stay_in_their_first_document(spark, no_documents):
     assert line_templates.drop_recurring_lines(no_documents).collect() == []
 
 
+def test_one_leaf_holds_several_templates(spark):
+    # made-up lines with the same number of words and the same first words
+    families = ["All of the photos by {} were taken in the old harbour",
+                "All of the recipes from {} need butter and some fresh milk"]
+    rows = [(i, families[i % 2].format(name), "en", "a") for i, name in
+            enumerate(["Alice", "Robert", "Carol", "David", "Erin", "Frank"])]
+    rows += [(i, "All of the " + " ".join(f"{c}{'xyz'[i % 3]}{'pqrs'[i % 4]}" for c in "abcdefghi"), "en", "a")
+             for i in range(6, 16)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {row["doc_id"] for row in found if row["lines_dropped"]} == {2, 3, 4, 5}
+
+
 def test_source_targets_share_what_is_above_the_limit(spark):
     sizes = [("a", 10), ("b", 300), ("c", 5), ("d", 200), (None, 85), ("e", 0)]
     found = {row["source"]: row["target"] for row in
