@@ -63,8 +63,9 @@ def test_recurring_lines_stay_in_their_first_document(spark, no_documents):
     table = spark.createDataFrame(rows, COLUMNS).withColumn("template", F.lit(7))
     found = {row["doc_id"]: row for row in line_templates.drop_recurring_lines(table).collect()}
     texts = {row[0]: row[1] for row in rows}
-    assert {i: row["lines_dropped"] for i, row in found.items()} == {1: 0, 2: 1, 3: 0, 4: 1, 5: 0, None: 0, 6: 0}
-    assert all(found[i]["text"] == texts[i] for i in (1, 3, 5, 6, None))
+    assert {i: row["lines_dropped"] for i, row in found.items()} == {1: 0, 2: 1, 3: 1, 4: 1, 5: 0, None: 0, 6: 0}
+    assert all(found[i]["text"] == texts[i] for i in (1, 5, 6, None))
+    assert found[3]["text"] == texts[3].replace("\nshort one", "")
     assert found[2]["text"] == "A line of its own about mountains and snow.\nshort one"
     assert found[4]["text"].count("Twice") == 2 and "Robert" not in found[4]["text"]
     assert line_templates.drop_recurring_lines(no_documents).collect() == []
@@ -82,6 +83,14 @@ def test_one_leaf_holds_several_templates(spark):
     assert {row["doc_id"] for row in found if row["lines_dropped"]} == {2, 3, 4, 5}
 
 
+def test_short_lines_recur_only_as_a_whole(spark):
+    rows = [(1, "All rights reserved.\n\n12 34\nPage 1\nBy Alice Moore", "en", "a"),
+            (2, "Own words\n\n56 78\nPage 2\nBy Carol Moore\nAll rights reserved.", "en", "a")]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == {
+        1: rows[0][1], 2: "Own words\n\n56 78\nBy Carol Moore"}
+
+
 def test_source_targets_share_what_is_above_the_limit(spark):
     sizes = [("a", 10), ("b", 300), ("c", 5), ("d", 200), (None, 85), ("e", 0)]
     found = {row["source"]: row["target"] for row in

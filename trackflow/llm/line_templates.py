@@ -51,7 +51,11 @@ def word_marks(words: list[str]) -> list[int]:
 
 
 def _document_lines(documents: DataFrame, min_words: int, leading_words: int) -> DataFrame:
-    """Distinct templates of each document: doc_id, template, leaf and a mark per word."""
+    """Distinct templates of each document: doc_id, template, leaf and a mark per word.
+
+    Lines under ``min_words`` words belong to no leaf and have no marks; those
+    without a constant word are left out.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows, marks, ends = [], [], [0]
@@ -60,12 +64,17 @@ def _document_lines(documents: DataFrame, min_words: int, leading_words: int) ->
                 for line in text.split("\n"):
                     words = line_words(line)
                     template = template_hash(words)
-                    if len(words) >= min_words and template not in seen:
-                        seen.add(template)
+                    if template in seen:
+                        continue
+                    seen.add(template)
+                    leaf = None
+                    if len(words) >= min_words:
                         leaf = template_hash([str(len(words)), *words[:leading_words]])
-                        rows.append((doc_id, template, leaf))
                         marks += word_marks(words)
-                        ends.append(len(marks))
+                    elif all(word == FIELD for word in words):
+                        continue
+                    rows.append((doc_id, template, leaf))
+                    ends.append(len(marks))
             if rows:
                 lists = pa.ListArray.from_arrays(
                     pa.array(ends, pa.int32()), pa.array(np.array(marks, np.uint32).view(np.int32)))
@@ -146,7 +155,7 @@ def recurring_templates(lines: DataFrame, leading_words: int, min_similarity: fl
     templates = lines.groupBy("template", "leaf").agg(*reach).checkpoint()
     same = templates.filter("first_doc < last_doc").select("template", "first_doc")
     # leaves with several templates, a small part of all; the others have no field left to generalise
-    leaves = (templates.groupBy("leaf")
+    leaves = (templates.filter("leaf is not null").groupBy("leaf")
               .agg(F.count(F.lit(1)).alias("many"), F.min("first_doc").alias("low"),
                    F.max("last_doc").alias("high"))
               .filter("many > 1 and low < high").select("leaf", "many"))
@@ -180,9 +189,10 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = 5, leading_words
     """The documents, without lines whose template occurs in a document with a smaller doc_id.
 
     All columns stay; ``text`` loses the dropped lines and ``lines_dropped``
-    counts them.  Lines under ``min_words`` words always stay, as do
-    lines repeated within a single document.  Documents without a doc_id or text
-    stay as they are.  Rows that share a doc_id count as one document.
+    counts them.  Lines under ``min_words`` words have to be equal except for words
+    with a digit, and stay if they have no other words.  Lines repeated within a
+    single document stay too.  Documents without a doc_id or text stay as they are.
+    Rows that share a doc_id count as one document.
     """
     path = new_work_dir(documents.sparkSession, "line-templates")  # also readies checkpoints
     _document_lines(documents, min_words, leading_words).write.parquet(path)
