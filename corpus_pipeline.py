@@ -15,10 +15,15 @@ from trackflow.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; learn from the given languages."""
+    """Drop documents without a letter, and name the language of those that come without one.
+
+    The given languages are learnt from; where there are none, none can be named.
+    """
     model = language.train(docs, F.lit(True))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return (language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-            .select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

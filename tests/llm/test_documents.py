@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.conftest import COLUMNS, DOCUMENTS
 from trackflow.llm import chat, language, line_templates, mixing, quality
 
@@ -32,6 +33,19 @@ def test_language_of_odd_rows(documents, no_documents):
     assert language.identify(no_documents, model).collect() == []
 
 
+def test_documents_without_given_language_stay(documents):
+    with_letters = sorted((row[0] or 0 for row in DOCUMENTS if row[0] not in (5, 6, 7, 8)))
+    raw = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(documents.sparkSession, raw, "").collect()
+    assert sorted(row["doc_id"] or 0 for row in kept) == with_letters
+    partly = documents.withColumn("lang", F.when(F.expr("doc_id not in (2, 12)"), F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(documents.sparkSession, partly, "").collect()
+    assert sorted(row["doc_id"] or 0 for row in kept) == with_letters
+    predicted = language.identify(partly, language.train(partly, F.lit(True))).collect()
+    assert {(row["doc_id"], row["lang"]) for row in kept if row["doc_id"] in (2, 12)} == {
+        (row["doc_id"], row["lang_pred"]) for row in predicted if row["doc_id"] in (2, 12)}
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = quality.document_quality(spark, sf001)
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
