@@ -105,6 +105,11 @@ def test_short_lines_recur_only_as_a_whole(spark):
         1: rows[0][1], 2: "Own words\n\n56 78\nBy Carol Moore"}
 
 
+def test_different_words_have_different_marks():
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600)]
+    assert len(set(line_templates.word_marks(words))) == len(words)
+
+
 def test_source_targets_share_what_is_above_the_limit(spark):
     sizes = [("a", 10), ("b", 300), ("c", 5), ("d", 200), (None, 85), ("e", 0)]
     found = {row["source"]: row["target"] for row in

@@ -46,8 +46,8 @@ def template_hash(words: list[str]) -> int:
 
 
 def word_marks(words: list[str]) -> list[int]:
-    """One small number per word, by its checksum; different words seldom share one."""
-    return [zlib.crc32(word.encode()) % 94 for word in words]
+    """One 32-bit checksum per word, so that different words hardly ever count as equal."""
+    return [zlib.crc32(word.encode()) for word in words]
 
 
 def _document_lines(documents: DataFrame, min_words: int, leading_words: int) -> DataFrame:
