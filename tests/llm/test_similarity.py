@@ -111,6 +111,24 @@ def test_top_k_over_several_trees(spark):
     assert mtree.top_k(table.limit(0), asked).collect() == []
 
 
+def test_repeated_ids_are_found_once(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i % 40, draw.integers(-9, 9, 4).astype(float).tolist()) for i in range(100)]
+    rows += rows[:30] + [rows[0]] * 20
+    table = spark.createDataFrame(rows, "vec_id bigint, vector array<double>")
+    scores = {}
+    for i, v in rows:
+        for j, w in rows:
+            if i != j:
+                scores[i, j] = max(scores.get((i, j), -999), int(np.dot(v, w)))
+    expected = []
+    for i in range(40):
+        best = sorted((-score, j) for (of, j), score in scores.items() if of == i)[:5]
+        expected += [(i, rank + 1, j, -score) for rank, (score, j) in enumerate(best)]
+    found = mtree.top_k(table, table, 5, rows_per_tree=60, queries_per_block=50)
+    assert sorted(tuple(row) for row in found.collect()) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(4, text), (2, text), (2, text), (2, "quite another text with this id"), (None, text),

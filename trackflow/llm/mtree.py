@@ -70,6 +70,7 @@ class _Page:
     distances: np.ndarray
     longest: float
     children: list[int]
+    repeats: bool  # whether an id occurs more than once
     routers: np.ndarray | None = None
     radii: np.ndarray | None = None
     ups: np.ndarray | None = None
@@ -89,8 +90,9 @@ class Tree:
         self.pages = []
         for page, row in enumerate(pages.itertuples()):
             below = children.get(page, [])
-            node = _Page(np.frombuffer(row.ids, "<i8"), matrix([row.vectors], length),
-                         np.frombuffer(row.distances, "<f8"), row.longest, below)
+            ids = np.frombuffer(row.ids, "<i8")
+            node = _Page(ids, matrix([row.vectors], length), np.frombuffer(row.distances, "<f8"),
+                         row.longest, below, len(np.unique(ids)) < len(ids))
             if below:
                 part = pages.loc[below]
                 node.routers, node.radii = routers[below], part["radius"].to_numpy()
@@ -98,9 +100,13 @@ class Tree:
             self.pages.append(node)
 
     def search(self, own_id: int, query: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The k best (score, -id) other than the query's own id, ties to smaller ids."""
+        """The k best (score, -id) other than the query's own id, ties to smaller ids.
+
+        An id with several vectors is found once, with its highest score.
+        """
         size = float(np.linalg.norm(query))
         best: list[tuple[float, int]] = []  # a heap, the worst first
+        held: dict[int, float] = {}  # score by -id of those in the heap
 
         def limit(nearest, longest):
             """Highest inner product with a vector no nearer than that and no longer than that."""
@@ -125,16 +131,25 @@ class Tree:
                 continue
             at = np.flatnonzero(limit(np.abs(away - page.distances), page.longest) >= worst)
             scores = page.vectors[at] @ query
-            if len(at) > k:
+            if len(at) > k and not page.repeats:
                 cut = np.partition(scores, -k - 1)[-k - 1]  # one more, as the query may be among them
                 at, scores = at[scores >= cut], scores[scores >= cut]
             for found in zip(scores.tolist(), (-page.ids[at]).tolist()):
                 if found[1] == -own_id:
                     continue
-                if len(best) < k:
+                if found[1] in held:
+                    if found[0] <= held[found[1]]:
+                        continue
+                    best.remove((held[found[1]], found[1]))
+                    best.append(found)
+                    heapq.heapify(best)
+                elif len(best) < k:
                     heapq.heappush(best, found)
                 elif found > best[0]:
-                    heapq.heapreplace(best, found)
+                    del held[heapq.heapreplace(best, found)[1]]
+                else:
+                    continue
+                held[found[1]] = found[0]
         return sorted(best, reverse=True)
 
 
@@ -145,7 +160,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_tree: int
     Both tables have vec_id and vector (numbers).  Results are exact for whole
     numbers whose products stay below 2^53.  Ties go to the smaller vec_id, a
     query never finds its own vec_id, and one with fewer candidates gets them
-    all.  Rows without a vec_id, incomplete vectors and vectors of another
+    all.  A vec_id with several vectors counts as one, in either table, and scores
+    the highest product of any of them.  Rows without a vec_id, incomplete vectors and vectors of another
     length than most take no part.
     """
     checkpoint_root(vectors.sparkSession)
@@ -157,7 +173,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_tree: int
                 .select(F.col("vec_id").cast("bigint").alias("vec_id"),
                         F.col("vector").cast("array<double>").alias("vector")))
 
-    stored, asked = usable(vectors), usable(queries)
+    stored, asked = usable(vectors), usable(queries).distinct()
     trees = max(1, math.ceil(stored.count() / rows_per_tree))
     blocks = max(1, math.ceil(asked.count() / queries_per_block))
 
@@ -183,7 +199,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, rows_per_tree: int
              .withColumn("tree", every_tree))
     found = (pages.withColumn("block", every_block).groupBy("tree", "block")
              .cogroup(dealt.groupBy("tree", "block"))
-             .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint"))
+             .applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
