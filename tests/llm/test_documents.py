@@ -53,6 +53,16 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert np.mean([row["predicted"] == row["quality"] for row in rows]) > 0.9
 
 
+def test_threshold_comes_from_all_labels(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
+    model = quality.train(documents, labels, max_labels=60)
+    rows = documents.join(labels.filter("quality is not null"), "doc_id").select("text", "quality").collect()
+    scores = model.raw(np.array([quality.text_features(row["text"]) for row in rows]))
+    bad = np.mean([row["quality"] != 1 for row in rows])
+    assert len(rows) > 60 and model.threshold == pytest.approx(np.quantile(scores, bad))
+
+
 def test_quality_of_odd_rows(spark, documents, no_documents):
     labels = spark.createDataFrame([(1, 1), (4, 1), (9, 0), (5, 0), (99, 1), (2, None), (None, 0)],
                                    "doc_id bigint, quality int")

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.llm.tokens import slices
+from trackflow.session import checkpoint_root
 
 FEATURES = ("log_words", "word_length", "lower", "upper", "digits", "marks", "beyond_ascii",
             "distinct_words", "repeated_next", "distinct_lines", "lone_marks", "marked_words",
@@ -107,16 +108,39 @@ def fit(features: np.ndarray, good: np.ndarray, cut: float = 0.3, pairs_per_docu
     return QualityModel(mean, scale, weights, float(np.quantile(scores, 1 - good.mean())), bias)
 
 
+def _threshold(documents: DataFrame, labels: DataFrame, model: QualityModel) -> float:
+    """Quantile of the scores of all labelled documents at the share of bad ones."""
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.raw(np.array([text_features(text) for text in texts])
+                                   .reshape(len(texts), len(FEATURES))))
+
+    checkpoint_root(documents.sparkSession)
+    # rated before the join, so that no text is shuffled
+    rated = (documents.select("doc_id", rate("text").alias("raw"))
+             .join(labels, F.col("doc_id") == F.col("labelled")).select("raw", "quality")
+             .checkpoint())
+    many, good = rated.agg(F.count(F.lit(1)), F.avg((F.col("quality") == 1).cast("int"))).first()
+    if not many:
+        return model.threshold
+    place = (1 - good) * (many - 1)
+    at = math.floor(place)
+    near = [row["raw"] for row, number in rated.select("raw").orderBy("raw").rdd.zipWithIndex()
+            .filter(lambda pair: at <= pair[1] <= at + 1).collect()]
+    return near[0] + (place - at) * (near[-1] - near[0])
+
+
 def train(documents: DataFrame, labels: DataFrame, max_labels: int = 20_000,
           cut: float = 0.3) -> QualityModel:
     """Fit on at most ``max_labels`` labelled documents, those with the smallest id hashes.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; null rows are ignored).
-    Only the features of these documents reach the driver.
+    Only the features of these documents reach the driver.  The threshold
+    comes from the scores of all labelled documents.
     """
-    chosen = (labels.filter("doc_id is not null and quality is not null")
-              .select(F.col("doc_id").cast("bigint").alias("labelled"), "quality")
-              .orderBy(F.xxhash64("labelled"), "labelled", "quality").limit(max_labels))
+    learnable = (labels.filter("doc_id is not null and quality is not null")
+                 .select(F.col("doc_id").cast("bigint").alias("labelled"), "quality"))
+    chosen = (learnable.orderBy(F.xxhash64("labelled"), "labelled", "quality").limit(max_labels))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -130,7 +154,10 @@ def train(documents: DataFrame, labels: DataFrame, max_labels: int = 20_000,
             .mapInArrow(read, "doc_id bigint, quality int, features array<double>").collect())
     rows.sort()
     features = np.array([row["features"] for row in rows]).reshape(len(rows), len(FEATURES))
-    return fit(features, np.array([row["quality"] == 1 for row in rows], bool), cut)
+    model = fit(features, np.array([row["quality"] == 1 for row in rows], bool), cut)
+    if model.weights.any() and learnable.count() > max_labels:
+        model.threshold = _threshold(documents, learnable, model)
+    return model
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:
