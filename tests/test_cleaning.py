@@ -94,3 +94,19 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd):
     LD.incremental_load(spark, Store(*tables("one")), landing, os.path.join(folder, "two"))
     for one, two in zip(tables("one"), tables("two")):
         assert sorted(rows(one), key=repr) == sorted(rows(two), key=repr)
+
+
+def test_sql_leaves_no_views_behind(spark, odd):
+    store = read_store(spark, odd)
+    spark.range(3).createOrReplaceTempView("activities")
+    users = TB.run_sql(spark, store, "SELECT count(*) AS n FROM users")
+    assert users.first()["n"] == store.users.count()
+    assert spark.table("activities").columns == ["id"]
+    spark.catalog.dropTempView("activities")
+    assert not {"users", "activities", "trackpoints"} & {t.name for t in spark.catalog.listTables()}
+    store.points.createOrReplaceTempView("trackpoints")  # a view is no table of the database
+    try:
+        TB.write_tables(spark, store, "views")
+        assert TB.drop_table(spark, "trackpoints", "views").count() == 2
+    finally:
+        spark.catalog.dropTempView("trackpoints")

@@ -20,6 +20,8 @@ from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
 from trackflow.operators import reconcile as R
+from trackflow.operators import significant as SP
+from trackflow.operators import trip_time as TT
 from trackflow.plans import erase as ER
 from trackflow.plans import load as LD
 from trackflow.plans import report as RP
@@ -30,6 +32,7 @@ from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, read_lan
                                       read_store, read_table as read_stored_table, table_path)
 from trackflow.sources.tree import read_landing_tree
 from trackflow.streaming import jobs as SJ
+from trackflow.streaming import zones as SZ
 
 
 def dataset_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,48 +385,65 @@ def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AP.approx_top_cells(s.points)
 
 
+# The streaming jobs keep their result and progress in ``work_dir``.  Run again with the same folder,
+# a job goes on where it stopped; without one it starts anew.
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema):
     """A table of ``tables_dir`` read as a file stream (the glob also matches a folder)."""
     return spark.readStream.schema(schema).parquet(table_path(tables_dir, name) + "*")
 
 
-def stream_user_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_activity_counts(spark: SparkSession, tables_dir: str,
+                                work_dir: str | None = None) -> DataFrame:
     """Running activity count per user over a stream of activity rows."""
-    work = new_work_dir(spark, "stream-activity-counts")
+    work = work_dir or new_work_dir(spark, "stream-activity-counts")
     source = _stream(spark, tables_dir, "geo_activities", ACTIVITIES_SCHEMA)
     return SJ.stream_user_activity_counts(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
-def stream_hourly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_points(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
     """Points per event-time hour, however late a point arrives."""
-    work = new_work_dir(spark, "stream-hourly-points")
+    work = work_dir or new_work_dir(spark, "stream-hourly-points")
     source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
     return SJ.stream_hourly_points(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
-def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
     """Sessions of each user's points split by silences of at least ``gap_seconds``."""
-    work = new_work_dir(spark, "stream-user-sessions")
+    work = work_dir or new_work_dir(spark, "stream-user-sessions")
     source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
     activities = read_store(spark, tables_dir).activities
     return SJ.stream_user_sessions(spark, source, activities, f"{work}/sink",
                                    f"{work}/checkpoint")
 
 
-def stream_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_gap_alerts(spark: SparkSession, tables_dir: str,
+                      work_dir: str | None = None) -> DataFrame:
     """Alert on every recording gap in track files as they land; each alert once."""
-    work = new_work_dir(spark, "stream-gap-alerts")
+    work = work_dir or new_work_dir(spark, "stream-gap-alerts")
     source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
     return SJ.stream_gap_alerts(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
-def stream_ingest_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_tracks(spark: SparkSession, tables_dir: str,
+                         work_dir: str | None = None) -> DataFrame:
     """Append the points of every newly landed track file; each file counts once."""
-    work = new_work_dir(spark, "stream-ingest-tracks")
+    work = work_dir or new_work_dir(spark, "stream-ingest-tracks")
     source = SJ.file_lines_stream(spark, table_path(tables_dir, "plt_lines") + "*")
     return SJ.stream_ingest_tracks(spark, source, f"{work}/sink", f"{work}/checkpoint")
 
 
+def stream_zone_visits(spark: SparkSession, tables_dir: str, lat: float = 39.91, lon: float = 116.397,
+                       radius_m: float = 1000.0, work_dir: str | None = None) -> DataFrame:
+    """Who entered and left a zone when, over a stream of points in any order."""
+    work = work_dir or new_work_dir(spark, "stream-zone-visits")
+    source = _stream(spark, tables_dir, "geo_points", POINTS_SCHEMA)
+    return SZ.stream_zone_visits(spark, source, read_store(spark, tables_dir).activities,
+                                 f"{work}/sink", f"{work}/checkpoint", lat, lon, radius_m)
+
+
 def mode_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted transport mode of every activity with at least two points."""
     s = read_store(spark, tables_dir)
@@ -526,3 +546,15 @@ def exposure_chain(spark: SparkSession, tables_dir: str, source: str | None = No
     """Everyone who can have caught something from ``source``, when and through whom."""
     return CT.exposure_chain(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
                              read_stored_table(spark, tables_dir, C.TRIP_POINTS), source)
+
+
+def significant_places(spark: SparkSession, tables_dir: str, link_m: float = 100.0) -> DataFrame:
+    """Places where people of the travel study stayed, with visits, visitors and time spent."""
+    return SP.significant_places(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                                 read_stored_table(spark, tables_dir, C.TRIP_POINTS), link_m)
+
+
+def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel time of every trip of the travel study, predicted from what is known at departure."""
+    return TT.trip_time_model(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                              read_stored_table(spark, tables_dir, C.TRIP_POINTS))

@@ -53,7 +53,7 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
             .filter(F.col("_r") == 1).drop("_r", BATCH))
 
 
-def _run(query_writer, trigger: dict | None = None):
+def run_stream(query_writer, trigger: dict | None = None):
     """Start a stream writer.
 
     Without ``trigger`` the query processes everything available and the call
@@ -81,9 +81,9 @@ def stream_user_activity_counts(spark: SparkSession, activities: DataFrame, sink
     aggregation in update mode; each batch writes the users it changed.
     """
     counts = activities.groupBy("user_id").agg(F.count(F.lit(1)).alias("activity_count"))
-    _run(counts.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
+    run_stream(counts.writeStream.outputMode("update")
+               .option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
     return user_activity_counts_result(spark, sink)
 
 
@@ -110,9 +110,9 @@ def stream_hourly_points(spark: SparkSession, points: DataFrame, sink: str,
               .agg(F.count(F.lit(1)).alias("point_count"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       "point_count"))
-    _run(hourly.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
+    run_stream(hourly.writeStream.outputMode("update")
+               .option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda df, bid: write_batch(df, sink, bid)), trigger)
     return hourly_points_result(spark, sink)
 
 
@@ -186,8 +186,8 @@ def stream_user_sessions(spark: SparkSession, points: DataFrame, activities: Dat
                           F.col("date_time").alias("session_end"), "point_count"))
         write_batch(merge_sessions(pieces, gap_seconds), sink, batch_id)
 
-    _run(located.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
-         trigger)
+    run_stream(located.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
+               trigger)
     return user_sessions_result(spark, sink, gap_seconds)
 
 
@@ -259,8 +259,8 @@ def _file_stream_sink(spark: SparkSession, lines: DataFrame, out_sink: str, chec
         finally:
             landed.unpersist()
 
-    _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
-         trigger)
+    run_stream(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle),
+               trigger)
 
 
 def stream_ingest_tracks(spark: SparkSession, lines: DataFrame, sink: str,
