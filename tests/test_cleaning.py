@@ -14,6 +14,7 @@ from trackflow.operators import cleaning as CL
 from trackflow.operators import profiles as P
 from trackflow.plans import load as LD
 from trackflow.plans import tables as TB
+from trackflow.plans.versions import read_version
 from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, Store, read_landing,
                                       read_store)
 
@@ -89,8 +90,8 @@ def test_merging_a_delivery_again_changes_nothing(spark, odd):
     LD.incremental_load(spark, read_store(spark, odd), landing, os.path.join(folder, "one"))
 
     def tables(name):
-        return [spark.read.parquet(os.path.join(folder, name, table))
-                for table in ("users", "activities", "trackpoints")]
+        stored = read_version(spark, os.path.join(folder, name))
+        return [stored[table] for table in ("users", "activities", "trackpoints")]
     LD.incremental_load(spark, Store(*tables("one")), landing, os.path.join(folder, "two"))
     for one, two in zip(tables("one"), tables("two")):
         assert sorted(rows(one), key=repr) == sorted(rows(two), key=repr)

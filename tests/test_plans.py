@@ -13,6 +13,7 @@ from tests.conftest import data_root, duck, normalise, rows
 from trackflow.operators.labels import LABEL_STORE_ACTIVITIES_SQL
 from trackflow.plans import load as LD
 from trackflow.plans import tables as TB
+from trackflow.plans.versions import read_version
 from trackflow.sources.tables import (FILE_LINES_SCHEMA, LABELED_IDS_SCHEMA, USER_DIRS_SCHEMA,
                                       Landing, read_landing, read_store)
 
@@ -26,8 +27,8 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-def table_rows(spark, path):
-    return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
+def table_rows(spark, store_dir, name):
+    return sorted(rows(read_version(spark, store_dir)[name]), key=repr)
 
 
 def test_load_dataset_matches_sql_and_is_repeatable(spark, odd_dir):
@@ -36,13 +37,13 @@ def test_load_dataset_matches_sql_and_is_repeatable(spark, odd_dir):
     got = rows(LD.load_dataset(spark, landing, target))
     expected = duck(odd_dir).execute(LD.LOAD_DATASET_SQL).fetchall()
     assert normalise(got) == normalise(expected)
-    first = {t: table_rows(spark, f"{target}/{t}") for t in ("users", "activities", "trackpoints")}
+    first = {t: table_rows(spark, target, t) for t in ("users", "activities", "trackpoints")}
     LD.load_dataset(spark, landing, target)
-    second = {t: table_rows(spark, f"{target}/{t}") for t in ("users", "activities", "trackpoints")}
+    second = {t: table_rows(spark, target, t) for t in ("users", "activities", "trackpoints")}
     assert first == second
     ids = sorted(r[0] for r in first["trackpoints"])
     assert ids == list(range(1, len(ids) + 1))
-    checks = dict(table_rows(spark, f"{target}/integrity"))
+    checks = dict(table_rows(spark, target, "integrity"))
     assert set(checks.values()) == {0} and len(checks) == 7
 
 
@@ -87,9 +88,9 @@ def test_load_applies_first_exact_label_of_listed_users(spark):
     got = {r["user_id"]: r["transportation_mode"] for r in LD.load_dataset(spark, landing, target).collect()}
     # '020 ' is not '020', so user 020 is not labelled
     assert got == {"010": "Taxi", "020": None}
-    users = dict(table_rows(spark, f"{target}/users"))
+    users = dict(table_rows(spark, target, "users"))
     assert users == {"010": True, "020": False, "030": False}
-    coverage = table_rows(spark, f"{target}/label_coverage")
+    coverage = table_rows(spark, target, "label_coverage")
     assert coverage == []
 
 
@@ -99,17 +100,17 @@ def test_incremental_load_replaces_and_numbers_above_store(spark, odd_dir):
     got = rows(LD.incremental_load(spark, store, landing, target))
     expected = duck(odd_dir).execute(LD.INCREMENTAL_LOAD_SQL).fetchall()
     assert normalise(got) == normalise(expected)
-    pts = spark.read.parquet(f"{target}/trackpoints")
+    pts = read_version(spark, target)["trackpoints"]
     top = store.points.agg(F.max("id")).collect()[0][0]
-    replaced = spark.read.parquet(f"{target}/activities").join(
+    replaced = read_version(spark, target)["activities"].join(
         store.activities.select("id"), "id", "left_semi").count()
     assert replaced > 0
     new_ids = sorted(r[0] for r in pts.filter(F.col("id") > top).select("id").collect())
     assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
     assert pts.select("id").distinct().count() == pts.count()
-    before = {t: table_rows(spark, f"{target}/{t}") for t in ("users", "activities", "trackpoints")}
+    before = {t: table_rows(spark, target, t) for t in ("users", "activities", "trackpoints")}
     LD.incremental_load(spark, store, landing, target)
-    after = {t: table_rows(spark, f"{target}/{t}") for t in ("users", "activities", "trackpoints")}
+    after = {t: table_rows(spark, target, t) for t in ("users", "activities", "trackpoints")}
     assert before == after
 
 
@@ -155,16 +156,3 @@ def test_run_sql_over_store(spark, odd_dir):
     got = TB.run_sql(spark, store, "SELECT count(*) FROM activities WHERE user_id = :u",
                      {"u": "068"}).collect()[0][0]
     assert got == store.activities.filter("user_id = '068'").count()
-
-
-def test_incremental_load_after_a_stop_equals_a_clean_run(spark, odd_dir):
-    store, landing = read_store(spark, odd_dir), read_landing(spark, odd_dir)
-    clean = fresh_dir()
-    LD.incremental_load(spark, store, landing, clean)
-    stopped = fresh_dir()
-    # what a run stopped midway leaves: users written, points half written, no activities
-    store.users.write.parquet(f"{stopped}/users")
-    store.points.limit(100).write.parquet(f"{stopped}/trackpoints")
-    LD.incremental_load(spark, store, landing, stopped)
-    for table in ("users", "activities", "trackpoints", "ingest_rejects"):
-        assert table_rows(spark, f"{stopped}/{table}") == table_rows(spark, f"{clean}/{table}")

@@ -9,6 +9,7 @@ from collections import defaultdict
 from tests.conftest import data_root, rows
 from trackflow.__main__ import main
 from trackflow.operators import ingest as I
+from trackflow.plans.versions import read_version
 from trackflow.sources.tables import read_landing
 from trackflow.sources.tree import read_landing_tree
 
@@ -54,8 +55,8 @@ def test_command_line_loads_a_folder(spark):
     render(tables, root)
     target = os.path.join(root, "tables")
     assert main(["load_track_folder", root, "--target", target]) == 0
-    loaded = spark.read.parquet(f"{target}/activities")
+    loaded = read_version(spark, target)["activities"]
     built = I.build_activities(tables.plt_lines)
     assert sorted(rows(loaded.select("id", "user_id"))) == sorted(rows(built.select("id", "user_id")))
-    assert spark.read.parquet(f"{target}/trackpoints").count() == \
+    assert read_version(spark, target)["trackpoints"].count() == \
         I.build_trackpoints(tables.plt_lines).count()

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from trackflow import constants as C
 from trackflow.functions.parse import strip
-from trackflow.sources.tables import Landing, Store, table_path
+from trackflow.plans.versions import NewVersion
+from trackflow.sources.tables import Landing, Store
 
 
 def erase_user(spark: SparkSession, landing: Landing, store: Store, user_id: str,
                target_dir: str) -> DataFrame:
-    """Write all tables without the person's rows and count removed and kept rows per table.
+    """Publish all tables without the person's rows, and count removed and kept rows per table.
 
     The id is compared exactly; only lines of the labelled-id list are stripped
-    first.  Every table is derived from the given ones and written whole, points
-    before the activities that tell whose they are, so a run that was stopped can
-    simply be repeated, even on tables that are partly replaced.
+    first.  The tables become a new version of ``target_dir`` (see ``versions``),
+    so a run that was stopped leaves all tables as they were and can be repeated,
+    also when the given tables lie in that folder.  The given tables and earlier
+    versions still hold the person's rows until their files are deleted.
     """
     owned = (store.activities.filter(F.col("user_id") == user_id)
              .select(F.col("id").alias("owned_id")).distinct())
@@ -34,17 +36,16 @@ def erase_user(spark: SparkSession, landing: Landing, store: Store, user_id: str
          landing.labeled_ids.columns),
         (C.USER_DIRS, landing.user_dirs, F.col("dir_name") == user_id, landing.user_dirs.columns),
     ]
-    counts = []
+    new, counts = NewVersion(spark, target_dir), []
     for name, rows, theirs, columns in tables:
         theirs = F.coalesce(theirs, F.lit(False))
-        rows.filter(~theirs).select(*columns).write.mode("overwrite").parquet(
-            table_path(target_dir, name))
+        new.write(name, rows.filter(~theirs).select(*columns))
         counts.append(rows.agg(F.count_if(theirs).alias("removed_rows"),
                                F.count_if(~theirs).alias("kept_rows"))
                       .select(F.lit(name).alias("table_name"), "removed_rows", "kept_rows"))
-    report = f"{target_dir}/erasure_report"
-    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(report)
-    return spark.read.parquet(report)
+    report = new.write("erasure_report", reduce(DataFrame.unionByName, counts))
+    new.publish()
+    return report
 
 
 # Reference SQL (DuckDB) over views named like the tables, for user 010.

@@ -1,10 +1,11 @@
 """Full and incremental loads of the landing tree, and relabelling of the store.
 
-Every plan writes Parquet tables under a target folder and returns a table it
-wrote, read back.  Intermediate results are staged as Parquet under the
-session's checkpoint folder, which cuts lineage and lets later steps survive
-the loss of executors.  Outputs are deterministic, so running a plan again
-(for instance after it was stopped) leaves the same tables.
+Full and incremental loads publish their tables together as a new version of the
+target folder (see ``versions``).  Each table is written once.  A load that fails
+or is stopped leaves the version before it, also when the merged store lies in
+the target folder itself; running it again gives the same tables.  Parsed lines
+are staged under the session's checkpoint folder, which cuts lineage and lets
+later steps survive the loss of executors.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from trackflow.operators import ingest as I
 from trackflow.operators import labels as LB
 from trackflow.operators.cleaning import corrected_times, judge_points
 from trackflow.operators.reconcile import POINT_VALUES, compare_points
+from trackflow.plans.versions import NewVersion
 from trackflow.session import new_work_dir
 from trackflow.sources.landing import parsed_label_lines, scan_mode_labels
 from trackflow.sources.tables import Landing, Store
@@ -105,40 +107,22 @@ def _fail_on_duplicates(activities: DataFrame) -> None:
         raise DuplicateActivityError(f"several track files give activity id(s) {ids}")
 
 
-def _check(users: DataFrame, activities: DataFrame, points: DataFrame, report: str) -> DataFrame:
-    checks = _write(I.check_integrity(users, activities, points), report)
+def _check(new: NewVersion, users: DataFrame, activities: DataFrame, points: DataFrame) -> None:
+    checks = new.write("integrity", I.check_integrity(users, activities, points))
     bad = checks.filter(F.col("violations") > 0).collect()
     if bad:
         raise IntegrityError("; ".join(f"{r['check']}: {r['violations']}" for r in bad))
-    return checks
-
-
-def _publish(tables: dict[str, DataFrame], stage: str, target_dir: str,
-             report: str | None = None) -> list[DataFrame]:
-    """Write users, activities and trackpoints to staging, check them, then replace the targets.
-
-    Staged tables are complete before a target is touched.  So a failed check or
-    an earlier failure leaves the targets as they were, and the sources may lie
-    in the target folder.
-    """
-    staged = {name: _write(df, f"{stage}/tables/{name}") for name, df in tables.items()}
-    if report:
-        _check(staged["users"], staged["activities"], staged["trackpoints"], f"{stage}/integrity")
-    written = [_write(df, f"{target_dir}/{name}") for name, df in staged.items()]
-    if report:
-        _write(tables["users"].sparkSession.read.parquet(f"{stage}/integrity"), report)
-    return written
 
 
 def load_dataset(spark: SparkSession, landing: Landing, target_dir: str,
                  max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
-    """Full refresh of users, activities, trackpoints and rejects under ``target_dir``.
+    """Full refresh: publish all tables of the landing tree as a new version of ``target_dir``.
 
     Steps: parse and stage the track files; fail before writing anything if
     two accepted files share an activity id; apply the exactly matching labels
-    of labelled users; number the points; stage every table and check keys and
-    references; replace the target tables; write the label coverage and audit
-    reports.  Returns the written activities.
+    of labelled users; number the points; write users, activities, trackpoints
+    and ingest_rejects; check keys and references (integrity); report
+    label_coverage and mode_audit; publish.  Returns the written activities.
     """
     stage = new_work_dir(spark, "load-stage")
     built = build_from_landing(spark, landing, stage, max_points)
@@ -150,16 +134,18 @@ def load_dataset(spark: SparkSession, landing: Landing, target_dir: str,
                                  landing.labeled_ids)
     points = I.assign_point_ids(built.points).select(*POINT_COLUMNS)
 
-    users_w, activities_w, _ = _publish(
-        {"users": users, "activities": activities.select(*ACTIVITY_COLUMNS),
-         "trackpoints": points.sortWithinPartitions("activity_id", "id")},
-        stage, target_dir, report=f"{target_dir}/integrity")
-    _write(built.rejects, f"{target_dir}/ingest_rejects")
-    _write(LB.label_coverage(users_w, activities_w, labels, landing.label_lines,
-                             landing.labeled_ids), f"{target_dir}/label_coverage")
-    _write(LB.verify_modes(users_w, activities_w, labels, landing.label_lines,
-                           landing.labeled_ids), f"{target_dir}/mode_audit")
-    return spark.read.parquet(f"{target_dir}/activities")
+    new = NewVersion(spark, target_dir)
+    users_w = new.write("users", users)
+    activities_w = new.write("activities", activities.select(*ACTIVITY_COLUMNS))
+    points_w = new.write("trackpoints", points.sortWithinPartitions("activity_id", "id"))
+    _check(new, users_w, activities_w, points_w)
+    new.write("ingest_rejects", built.rejects)
+    new.write("label_coverage", LB.label_coverage(users_w, activities_w, labels, landing.label_lines,
+                                                  landing.labeled_ids))
+    new.write("mode_audit", LB.verify_modes(users_w, activities_w, labels, landing.label_lines,
+                                            landing.labeled_ids))
+    new.publish()
+    return activities_w
 
 
 def label_store_activities(spark: SparkSession, store: Store, landing: Landing,
@@ -180,7 +166,7 @@ def label_store_activities(spark: SparkSession, store: Store, landing: Landing,
 
 def incremental_load(spark: SparkSession, store: Store, landing: Landing, target_dir: str,
                      max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
-    """Merge newly landed track files into the store and write the merged tables.
+    """Merge newly landed track files into the store and publish the merged tables as a new version.
 
     Built activities replace stored ones of the same id (mode NULL) and their
     points replace all stored points of that id; new points get ids above the
@@ -216,10 +202,13 @@ def incremental_load(spark: SparkSession, store: Store, landing: Landing, target
                  .join(store.users.select("id"), "id", "left_anti"))
     users = store.users.select("id", "has_labels").unionByName(new_users)
 
-    _publish({"users": users, "activities": activities,
-              "trackpoints": points.sortWithinPartitions("activity_id", "id")}, stage, target_dir)
-    _write(built.rejects, f"{target_dir}/ingest_rejects")
-    return spark.read.parquet(f"{target_dir}/activities")
+    new = NewVersion(spark, target_dir)
+    new.write("users", users)
+    written = new.write("activities", activities)
+    new.write("trackpoints", points.sortWithinPartitions("activity_id", "id"))
+    new.write("ingest_rejects", built.rejects)
+    new.publish()
+    return written
 
 
 def clean_tracks(spark: SparkSession, store: Store, target_dir: str,
