@@ -135,9 +135,16 @@ def _scored(pages: DataFrame, models: list[DataFrame]) -> DataFrame:
     The models of the other half have not seen the address's site.
     """
     weights = F.when(F.col("half") == 0, models[1].scalar()).otherwise(models[0].scalar())
-    total = F.aggregate("grams", F.lit(0.0), lambda so_far, gram: so_far + F.get("weights", gram))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("signs"))
+
+    def add(so_far: Column, gram: Column) -> Column:
+        return F.struct((so_far["total"] + F.get("weights", gram)).alias("total"),
+                        (so_far["signs"] + 1).alias("signs"))
+
+    # both columns are used once, so Spark puts them in place and never copies the weights into rows
     return (pages.withColumn("grams", _grams("rest")).withColumn("weights", weights)
-            .withColumn("score", total / F.size("grams")).drop("grams", "weights"))
+            .withColumn("score", F.aggregate("grams", start, add, lambda end: end["total"] / end["signs"]))
+            .drop("grams", "weights"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], max_lost: float = 0.01) -> DataFrame:
