@@ -65,42 +65,52 @@ class LanguageModel:
         return names, scores
 
 
-def fit(found: np.ndarray, languages: list[str], landmarks_per_language: int,
-        ridge: float) -> LanguageModel:
-    """Fit one-versus-rest kernel ridge regressions on the texts' presence matrix."""
+def _unpacked(found: list[bytes]) -> np.ndarray:
+    """Presence of n-grams in texts from packed bits, each text's row of length 1."""
+    rows = np.unpackbits(np.frombuffer(b"".join(found), np.uint8)).reshape(len(found), BINS)
+    return rows / np.sqrt(rows.sum(axis=1, keepdims=True, dtype=np.float32))
+
+
+def fit(found: list[bytes], languages: list[str], landmarks_per_language: int, ridge: float,
+        max_landmarks: int = 600) -> LanguageModel:
+    """Fit one-versus-rest kernel ridge regressions on the texts' n-grams, packed to a bit each.
+
+    Only the landmarks, ``max_landmarks`` or one for each language, are unpacked at the same time.
+    """
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((BINS, 0), np.float32))
     given = np.array(languages)
-    found = found / np.sqrt(found.sum(axis=1, keepdims=True))
-    chosen = np.concatenate([np.flatnonzero(given == name)[:landmarks_per_language]
-                             for name in names])
-    landmarks = found[chosen]
+    each = max(1, min(landmarks_per_language, max_landmarks // len(names)))
+    landmarks = _unpacked([found[i] for name in names for i in np.flatnonzero(given == name)[:each]])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     keep = values > 1e-6 * values.max()
     whiten = vectors[:, keep] / np.sqrt(values[keep])
-    features = (found @ landmarks.T) @ whiten
+    features = np.concatenate([_unpacked(found[at:at + 64]) @ landmarks.T
+                               for at in range(0, len(found), 64)]) @ whiten
     wanted = np.where(given[:, None] == np.array(names), 1.0, -1.0)
     # every language counts the same, however many texts it has in the sample
     share = np.array([1 / (given == name).sum() for name in given])[:, None]
     gram = features.T @ (features * share) + ridge * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ (wanted * share))
-    return LanguageModel(names, (landmarks.T @ (whiten @ solved)).astype(np.float32))
+    return LanguageModel(names, landmarks.T @ (whiten @ solved).astype(np.float32))
 
 
 def train(documents: DataFrame, learn_from: Column, texts_per_language: int = 300,
-          landmarks_per_language: int = 60, ridge: float = 1e-3) -> LanguageModel:
-    """Fit on at most ``texts_per_language`` labelled texts of each language.
+          landmarks_per_language: int = 60, ridge: float = 1e-3,
+          max_texts: int = 10_000) -> LanguageModel:
+    """Fit on at most ``texts_per_language`` labelled texts of each language, ``max_texts`` in all.
 
     ``learn_from`` tells which rows may be learnt from.  The sample holds the
-    rows with the smallest hashes of their doc_id.  Only their n-gram presence
-    reaches the driver, 4 KB a text.  Without any labelled text the model knows
+    rows with the smallest hashes of their doc_id, taken from all languages in
+    turn.  Only their n-gram presence reaches the driver, 4 KB a text.  Without any labelled text the model knows
     no language.
     """
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     labelled = documents.filter(learn_from & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
     sample = (labelled.select("doc_id", "lang").withColumn("rank", F.row_number().over(first))
-              .filter(F.col("rank") <= texts_per_language))
+              .filter(F.col("rank") <= texts_per_language)
+              .orderBy("rank", F.xxhash64("lang")).limit(max_texts))
     ids = [row["doc_id"] for row in sample.select("doc_id").collect()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +124,16 @@ def train(documents: DataFrame, learn_from: Column, texts_per_language: int = 30
             .select("doc_id", "lang", "text")
             .mapInArrow(pack, "doc_id bigint, lang string, found binary").collect())
     rows.sort(key=lambda row: (row["doc_id"], row["lang"], bytes(row["found"])))
-    found = np.array([np.unpackbits(np.frombuffer(row["found"], np.uint8)) for row in rows],
-                     np.float32).reshape(len(rows), BINS)
-    return fit(found, [row["lang"] for row in rows], landmarks_per_language, ridge)
+    return fit([bytes(row["found"]) for row in rows], [row["lang"] for row in rows], landmarks_per_language, ridge)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with lang_pred and lang_score; all their columns stay."""
+    """The documents with lang_pred and lang_score; all their other columns stay.
+
+    Null, empty and letterless texts are ``und`` with score 0.  Columns that already have these
+    names are replaced.
+    """
+    documents = documents.drop("lang_pred", "lang_score")
     broadcast = documents.sparkSession.sparkContext.broadcast(model)
     at = documents.columns.index("text")
 
