@@ -145,6 +145,20 @@ def test_flight_keeps_both_sums():
     assert np.dot(flown, sizes) == pytest.approx(0.3 * sum(sizes))
 
 
+def test_mix_meets_targets_beside_very_long_documents(spark):
+    draw = random.Random(8)
+    rows = [(1000 * k + i, "word " * (20_000 if i < 2 else draw.randint(1, 400)), name)
+            for k, name in enumerate("abcd") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for blocks in (10_000, 60):
+        taken = {}
+        for row in mixing.mix(table, rows_per_block=blocks).collect():
+            assert 0 <= row["repeats"] <= 3
+            words, target = taken.get(row["source"], (0, row["target"]))
+            taken[row["source"]] = words + row["size"] * row["repeats"], target
+        assert all(abs(words - target) <= 0.002 * target for words, target in taken.values()), taken
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, documents, no_documents):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(1, 200), "en", draw.choice("abcd")) for i in range(800)]

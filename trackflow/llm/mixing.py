@@ -5,8 +5,10 @@ documents is wanted on average.  The whole part of that number is taken as it
 is.  The fraction is an inclusion probability, which the flight phase moves to
 0 or 1, three documents at a time, along the direction that changes neither
 the expected number of documents nor that of words.  Flights run in blocks of
-documents.  A few documents of each block stay undecided and meet in a last
-flight per source, whose small remainder is settled by trying all choices.
+documents.  Each leaves some documents undecided, with more words than its longest
+one has, and these meet in fewer blocks until one per source is left.  There, long
+documents are settled against shorter ones, and the small remainder by trying all
+choices.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from trackflow.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
-HELD_BACK = 12  # documents of a block that its flight leaves undecided
+HELD_BACK = 12  # fewest documents of a block that its flight leaves undecided
+_MERGED = 50  # blocks whose undecided documents meet in one
 _EDGE = 1e-9
 
 
@@ -102,19 +105,59 @@ def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return choices[np.lexsort((np.abs(choices.sum(1) - chances.sum()), miss))[0]]
 
 
+def even_out(sizes: np.ndarray, chances: np.ndarray, draw: random.Random) -> np.ndarray:
+    """All but one chance at most become 0 or 1; only the sum of chance times size stays as it is."""
+    chances, waiting = chances.copy(), None
+    for at in np.flatnonzero((chances > 0) & (chances < 1)).tolist():
+        if waiting is None:
+            waiting = at
+            continue
+        pair = [waiting, at]
+        (a, b), (chance_a, chance_b) = sizes[pair], chances[pair]
+        ahead, back = min((1 - chance_a) * a, chance_b * b), min(chance_a * a, (1 - chance_b) * b)
+        words = ahead if draw.random() * (ahead + back) < back else -back
+        chances[pair] += words / a, -words / b
+        near = np.abs(chances[pair] - np.round(chances[pair])) < _EDGE
+        chances[pair] = np.where(near, np.round(chances[pair]), chances[pair])
+        left = [i for i in pair if 0 < chances[i] < 1]
+        waiting = left[0] if left else None
+    return chances
+
+
+def make_up(sizes: np.ndarray, chances: np.ndarray, missing: float) -> np.ndarray:
+    """Change choices, the largest that fits first, until hardly any of the missing words are left.
+
+    That is needed where a document is too long for the others to take its share.
+    """
+    chances = chances.copy()
+    for at in np.argsort(-sizes, kind="stable").tolist():
+        change = sizes[at] if chances[at] == 0 else -sizes[at]
+        if change * missing > 0 and abs(change) <= abs(missing):
+            chances[at] = 1 - chances[at]
+            missing -= change
+    return chances
+
+
 def _settle(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     """Fly one block; the last block of a source also lands."""
-    rows = rows.sort_values(["size", "doc_id", "chance"], ignore_index=True)
+    rows = rows.sort_values(["size", "doc_id", "text_key", "chance"], ignore_index=True)
     draw = random.Random(f"{seed}/{rows['source'].iat[0]}/{rows['block'].iat[0]}/{last}")
     order = list(range(len(rows)))
     draw.shuffle(order)
-    flown, held = order[HELD_BACK:], order[:HELD_BACK]
     sizes, chances = rows["size"].to_numpy(float), rows["chance"].to_numpy(float, copy=True)
+    enough = int(np.searchsorted(np.cumsum(sizes[order]), 3 * sizes.max())) + 1
+    held_back = max(HELD_BACK, min(enough, len(rows) // 2))
+    flown, held = order[held_back:], order[:held_back]
     flown.sort(reverse=True)  # the largest first, while others of their size are left
+    expected = chances @ sizes
     chances[flown] = fly(sizes[flown].tolist(), chances[flown].tolist(), draw)
     if last:
-        open_ones = np.array(held + [i for i in flown if 0 < chances[i] < 1], int)
+        open_ones = np.array(sorted(held + [i for i in flown if 0 < chances[i] < 1], reverse=True), int)
+        long_ones = open_ones[:-HELD_BACK]
+        chances[long_ones] = even_out(sizes[long_ones], chances[long_ones], draw)
+        open_ones = open_ones[(chances[open_ones] > 0) & (chances[open_ones] < 1)]
         chances[open_ones] = land(sizes[open_ones], chances[open_ones])
+        chances = make_up(sizes, chances, expected - chances @ sizes)
     rows["chance"] = chances
     return rows
 
@@ -144,13 +187,17 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats:
             .withColumn("chance", F.greatest(F.lit(0.0), wanted - whole))
             .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(blocks)).cast("int")))
     open_rows = rows.filter(F.col("chance") > _EDGE)
-    flown = (open_rows.groupBy("source", "block")
-             .applyInPandas(lambda pdf: _settle(pdf, seed, last=False), rows.schema).checkpoint())
     undecided = (F.col("chance") > 0) & (F.col("chance") < 1)
-    landed = (flown.filter(undecided).groupBy("source")
+    settled = rows.filter(F.col("chance") <= _EDGE).withColumn("chance", F.lit(0.0))
+    while blocks > 1:
+        flown = (open_rows.groupBy("source", "block")
+                 .applyInPandas(lambda pdf: _settle(pdf, seed, last=False), rows.schema).checkpoint())
+        settled = settled.unionByName(flown.filter(~undecided))
+        blocks = math.ceil(blocks / _MERGED)
+        open_rows = flown.filter(undecided).withColumn("block", (F.col("block") % blocks).cast("int"))
+    landed = (open_rows.groupBy("source")
               .applyInPandas(lambda pdf: _settle(pdf, seed, last=True), rows.schema))
-    return (rows.filter(F.col("chance") <= _EDGE).withColumn("chance", F.lit(0.0))
-            .unionByName(flown.filter(~undecided)).unionByName(landed)
+    return (settled.unionByName(landed)
             .select("doc_id", "text_key", "source", "size", "source_size", "target",
                     (F.col("repeats") + F.col("chance").cast("int")).alias("repeats")))
 
