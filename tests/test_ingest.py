@@ -155,3 +155,20 @@ def test_labels_and_users(tree):
     assert [(u, n, m) for u, n, _, _, m in parsed] == [("010", 2, "Taxi"), ("010", 3, "bus"),
                                                       ("010", 7, "bike")]
     assert rows(L.scan_labeled_ids(listed).filter(F.col("user_id") == "")) == [("",)]
+
+
+def test_point_ids_of_two_files_with_one_activity_id(spark):
+    lines = plt_rows("Data/000/Trajectory/5.plt", [fix("10:00:00"), fix("10:00:05")])
+    lines += plt_rows("Data/000/Trajectory/05.plt", [fix("11:00:00"), fix("11:00:05"), fix("11:00:09")])
+    points = I.track_points(spark.createDataFrame(lines, FILE_LINES_SCHEMA))
+    assert sorted(row["id"] for row in I.assign_point_ids(points).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_integrity_counts_each_kind_of_violation(spark):
+    users = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string")
+    activities = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (1, "b"), (2, "gone"), (None, "a"), (None, None)], "id bigint, user_id string")
+    points = spark.createDataFrame([(1, 1), (1, 2), (2, 3), (3, None)], "id bigint, activity_id bigint")
+    assert dict(rows(I.check_integrity(users, activities, points))) == {
+        "users_id_repeated": 2, "users_id_null": 1, "activities_id_repeated": 3, "activities_id_null": 2,
+        "activities_user_missing": 2, "points_id_repeated": 2, "points_activity_missing": 2}

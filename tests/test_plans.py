@@ -156,3 +156,27 @@ def test_run_sql_over_store(spark, odd_dir):
     got = TB.run_sql(spark, store, "SELECT count(*) FROM activities WHERE user_id = :u",
                      {"u": "068"}).collect()[0][0]
     assert got == store.activities.filter("user_id = '068'").count()
+
+
+def test_jdbc_names_are_quoted_as_the_database_does(spark, monkeypatch):
+    asked = []
+
+    class Reader:
+        """Notes the query for the key's bounds and finds an empty table."""
+
+        def format(self, _):
+            return self
+
+        def option(self, name, value):
+            asked.append((name, value))
+            return self
+
+        def options(self, **_):
+            return self
+
+        def load(self):
+            return spark.sql("SELECT CAST(NULL AS INT), CAST(NULL AS INT)")
+
+    monkeypatch.setattr(type(spark), "read", Reader())
+    TB.jdbc_import(spark, "jdbc:mysql://host/db", "points", "id")
+    assert ("query", "SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM points") in asked

@@ -200,10 +200,11 @@ def build_trackpoints(plt_lines: DataFrame,
 
 
 def assign_point_ids(points: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Dense 64-bit ids 1..N in (user_id, activity_id, seq) order.
+    """Dense 64-bit ids 1..N in (user_id, activity_id, path, seq) order.
 
-    ``points`` needs user_id, activity_id and seq.  A distributed prefix sum:
-    per-activity counts are range-partitioned by (user_id, activity_id) and
+    ``points`` needs user_id, activity_id and seq, and path if several files can
+    give one activity id.  A distributed prefix sum:
+    per-activity counts are range-partitioned by (user_id, activity_id, path) and
     checkpointed so partition numbers are fixed; per-partition totals (one row
     per partition) give each partition's offset; a window inside each range
     partition gives each activity's offset; ids are offset + seq.  No step
@@ -212,20 +213,21 @@ def assign_point_ids(points: DataFrame, partitions: int | None = None) -> DataFr
     spark = points.sparkSession
     checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = (points.groupBy("user_id", "activity_id")
+    keys = [name for name in ("user_id", "activity_id", "path") if name in points.columns]
+    counts = (points.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("n")))
-    ranged = (counts.repartitionByRange(n_parts, "user_id", "activity_id")
+    ranged = (counts.repartitionByRange(n_parts, *keys)
               .withColumn("part", F.spark_partition_id())
               .checkpoint(eager=True))
     totals = ranged.groupBy("part").agg(F.sum("n").alias("part_n"))
     before_part = (F.sum("part_n").over(Window.orderBy("part")) - F.col("part_n"))
     part_offsets = totals.select("part", before_part.alias("part_offset"))
-    in_part = Window.partitionBy("part").orderBy("user_id", "activity_id")
+    in_part = Window.partitionBy("part").orderBy(*keys)
     offsets = (ranged.join(F.broadcast(part_offsets), "part")
-               .select("user_id", "activity_id",
+               .select(*keys,
                        (F.col("part_offset") + F.sum("n").over(in_part) - F.col("n"))
                        .alias("offset")))
-    return (points.join(offsets, ["user_id", "activity_id"])
+    return (points.join(offsets, keys)
             .withColumn("id", (F.col("offset") + F.col("seq")).cast("long"))
             .drop("offset"))
 
