@@ -8,10 +8,12 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans import landing_of
 from trackflow.functions.graph import connected_components
 from trackflow.functions.numeric import ratio_half_up
 from trackflow.operators import ingest, places
 from trackflow.plans import load
+from trackflow.plans.versions import newest_version, read_version
 
 
 def test_components_of_a_chain_longer_than_a_thousand(spark):
@@ -51,16 +53,13 @@ def test_colocation_ignores_clock_changes_of_the_session_zone(spark):
 
 
 def test_failed_check_leaves_the_earlier_tables(spark, tmp_path):
-    users = spark.createDataFrame([("1", True)], "id string, has_labels boolean")
-    activities = spark.createDataFrame(
-        [(11, "2", None, datetime(2009, 1, 1), datetime(2009, 1, 1))],
-        "id bigint, user_id string, transportation_mode string, start_date_time timestamp_ntz, "
-        "end_date_time timestamp_ntz")
-    points = spark.createDataFrame([], "id bigint, activity_id bigint, lat double, lon double, "
-                                       "altitude int, date_days double, date_time timestamp_ntz")
     target = str(tmp_path / "store")
-    users.write.parquet(f"{target}/users")
-    with pytest.raises(load.IntegrityError):
-        load._publish({"users": users.limit(0), "activities": activities, "trackpoints": points},
-                      str(tmp_path / "stage"), target, report=f"{target}/integrity")
-    assert spark.read.parquet(f"{target}/users").count() == 1
+    fix = "39.9,116.3,0,10,39000.5,2008-01-01,10:00:00"
+    load.load_dataset(spark, landing_of(spark, {"Data/1/Trajectory/20080101100000.plt": [fix]}, ["1"]), target)
+    with pytest.raises(load.IntegrityError, match="activities_user_missing: 1"):
+        load.load_dataset(
+            spark, landing_of(spark, {"Data/2/Trajectory/20080101100000.plt": [fix]}, ["1"]), target)
+    assert newest_version(spark, target) == 1
+    stored = read_version(spark, target)
+    assert [row["user_id"] for row in stored["activities"].collect()] == ["1"]
+    assert stored["users"].count() == stored["trackpoints"].count() == 1

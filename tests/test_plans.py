@@ -47,7 +47,7 @@ def test_load_dataset_matches_sql_and_is_repeatable(spark, odd_dir):
     assert set(checks.values()) == {0} and len(checks) == 7
 
 
-def _landing(spark, files, dirs, listed=(), labels=()):
+def landing_of(spark, files, dirs, listed=(), labels=()):
     """A tiny landing tree; ``files`` maps path to data lines (six header lines are added)."""
     stamp = dt.datetime(2012, 1, 1)
     lines = []
@@ -65,7 +65,7 @@ def _landing(spark, files, dirs, listed=(), labels=()):
 
 def test_duplicate_activity_ids_fail_before_writing(spark):
     fix = "39.9,116.3,0,10,39000.5,2008-01-01,10:00:00"
-    landing = _landing(spark, {"Data/1/Trajectory/23.plt": [fix],
+    landing = landing_of(spark, {"Data/1/Trajectory/23.plt": [fix],
                                "Data/12/Trajectory/3.plt": [fix]}, ["1", "12"])
     target = fresh_dir()
     with pytest.raises(LD.DuplicateActivityError):
@@ -75,7 +75,7 @@ def test_duplicate_activity_ids_fail_before_writing(spark):
 
 def test_load_applies_first_exact_label_of_listed_users(spark):
     a = ["40.0,116.0,0,10,39000.5,2008-01-01,10:00:00", "40.0,116.0,0,10,39000.5,2008-01-01,10:30:00"]
-    landing = _landing(
+    landing = landing_of(
         spark, {"Data/010/Trajectory/20080101100000.plt": a,
                 "Data/020/Trajectory/20080101100000.plt": a},
         ["010", "020", "030"], listed=["010", "020 "],
