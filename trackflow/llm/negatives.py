@@ -113,9 +113,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             names = [field.split()[0] for field in result.split(", ")]
             return pd.DataFrame(found, columns=names)
 
-        return (stored.groupBy("anchor_block", "block")
-                .cogroup(dealt(anchors, "anchor_block", anchor_blocks, "block", blocks)
-                         .groupBy("anchor_block", "block"))
+        asked = dealt(anchors, "anchor_block", anchor_blocks, "block", blocks)
+        # columns named anew, as both sides come from the same table
+        asked = asked.select(*[F.col(name).alias(name) for name in asked.columns])
+        return (stored.groupBy("anchor_block", "block").cogroup(asked.groupBy("anchor_block", "block"))
                 .applyInPandas(pair, result))
 
     def find_positives(anchor, scores, ids, labels) -> list[tuple]:
