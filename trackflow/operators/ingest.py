@@ -2,10 +2,10 @@
 
 The raw lines of all track files are parsed where they are read, shuffled
 once by file path, freed of repeated rows and annotated per file by a window,
-so that activities, points and rejects all come out of a single exchange.  A
-file is bounded (the line cap) so every window partition stays small, and the
-hot user's files spread over all tasks because the key is the file, not the
-user.
+so that activities, points and rejects all come out of a single exchange.  Files
+over the line cap are found by counting and left out before that shuffle, so
+every window partition stays small however long a file is, and the hot user's
+files spread over all tasks because the key is the file, not the user.
 """
 
 from __future__ import annotations
@@ -31,6 +31,22 @@ def activity_id_of(user_id: Column, stem: Column) -> Column:
     return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long"))
 
 
+def oversized_files(plt_lines: DataFrame,
+                    max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
+    """Track files with more data lines than the cap; the load drops them whole.
+
+    Lines are counted before the shuffle.  Only files with too many rows are then
+    checked for repeated deliveries, spread by line.
+    """
+    data = (track_file_rows(plt_lines).filter(F.col("line_no") > C.PLT_HEADER_LINES)
+            .select("path", "line_no"))
+    many = data.groupBy("path").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > max_points)
+    files = (data.join(many, "path", "left_semi").distinct()
+             .groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("data_lines"))
+             .filter(F.col("data_lines") > max_points))
+    return with_track_names(files).select("path", "user_id", "data_lines")
+
+
 def distinct_track_rows(plt_lines: DataFrame) -> DataFrame:
     """Raw rows of the track files, shuffled by path, one per (path, line_no).
 
@@ -92,14 +108,16 @@ def parse_track_rows(rows: DataFrame) -> DataFrame:
             .withColumn("fail", fail))
 
 
-def track_lines(plt_lines: DataFrame) -> DataFrame:
-    """One parsed row per distinct (path, line_no) of the track files.
+def track_lines(plt_lines: DataFrame,
+                max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
+    """One parsed row per distinct (path, line_no) of the track files within the line cap.
 
     The raw lines are shuffled once by path and parsed after the shuffle, so
     the parse runs in parallel whatever the layout of the input files; the
     result is hash-partitioned and sorted by (path, line_no).
     """
-    return parse_track_rows(distinct_track_rows(plt_lines))
+    bounded = plt_lines.join(oversized_files(plt_lines, max_points).select("path"), "path", "left_anti")
+    return parse_track_rows(distinct_track_rows(bounded))
 
 
 def _file_window(frame_to_current: bool = False) -> Window:
@@ -113,43 +131,43 @@ def annotated_track_lines(plt_lines: DataFrame,
                           max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
     """Track lines with their file's verdict and their point position.
 
-    Adds activity_id, data_lines, failed_lines, accepted (id, cap and a
-    readable time), points_ok (accepted and no failed line) and seq (the
-    1-based position among the file's full lines).  All window columns share
-    one partitioning and one ordering, so this is one sort after the shuffle.
+    Adds activity_id, points_ok (the id and a time are readable and no line
+    failed) and seq (the 1-based position among the file's full lines).  All
+    window columns share one partitioning and one ordering, so this is one sort
+    after the shuffle.
     """
     whole, upto = _file_window(), _file_window(True)
-    lines = track_lines(plt_lines)
-    annotated = lines.select(
+    annotated = track_lines(plt_lines, max_points).select(
         "*",
         activity_id_of(F.col("user_id"), F.col("stem")).alias("activity_id"),
-        F.count_if("is_data").over(whole).alias("data_lines"),
         F.count_if("fail").over(whole).alias("failed_lines"),
         F.count_if(F.col("date_time").isNotNull()).over(whole).alias("timed_lines"),
         F.count_if("full").over(upto).cast("int").alias("seq"))
-    accepted = (F.col("activity_id").isNotNull() & (F.col("data_lines") <= max_points)
-                & (F.col("timed_lines") > 0))
-    return (annotated.withColumn("accepted", accepted)
-            .withColumn("points_ok", accepted & (F.col("failed_lines") == 0)))
+    return annotated.withColumn("points_ok", F.col("activity_id").isNotNull() & (F.col("timed_lines") > 0)
+                                & (F.col("failed_lines") == 0)).drop("failed_lines", "timed_lines")
 
 
-def track_files(plt_lines: DataFrame) -> DataFrame:
-    """One row per track file with its counts, first and last readable time.
+def summarised_files(lines: DataFrame) -> DataFrame:
+    """One row per file of ``track_lines`` with its first and last readable time.
 
-    Columns: path, user_id, stem, modified, activity_id, data_lines,
-    failed_lines, start_date_time and end_date_time (first and last readable
-    time in line order).  Aggregates over the path-partitioned lines, so no
-    second exchange.
+    Columns: path, user_id, stem, modified, activity_id, failed_lines,
+    start_date_time and end_date_time (first and last readable time in line
+    order), and bad_lines (number and reason of each line that gives no point or
+    no time, at most as many as the line cap).  Aggregates over the
+    path-partitioned lines, so no second exchange.
     """
-    lines = track_lines(plt_lines)
     timed_no = F.when(F.col("date_time").isNotNull(), F.col("line_no"))
+    reason = (F.when(F.col("short"), "short_line")
+              .when(F.col("full") & F.col("date_time").isNull(), "bad_timestamp"))
+    bad = F.when(reason.isNotNull(), F.struct(F.col("line_no").cast("int").alias("line_no"),
+                                              reason.alias("reason")))
     return (lines.groupBy("path")
             .agg(F.first("user_id").alias("user_id"), F.first("stem").alias("stem"),
                  F.max("modified").alias("modified"),
-                 F.count_if("is_data").cast("int").alias("data_lines"),
                  F.count_if("fail").alias("failed_lines"),
                  F.min_by("date_time", timed_no).alias("start_date_time"),
-                 F.max_by("date_time", timed_no).alias("end_date_time"))
+                 F.max_by("date_time", timed_no).alias("end_date_time"),
+                 F.collect_list(bad).alias("bad_lines"))
             .withColumn("activity_id", activity_id_of(F.col("user_id"), F.col("stem"))))
 
 
@@ -160,37 +178,36 @@ def derive_activity_ids(plt_lines: DataFrame) -> DataFrame:
                         activity_id_of(F.col("user_id"), F.col("stem")).alias("activity_id"))
 
 
-def oversized_files(plt_lines: DataFrame,
-                    max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
-    """Track files with more data lines than the cap; the load drops them whole."""
-    return (track_files(plt_lines).filter(F.col("data_lines") > max_points)
-            .select("path", "user_id", "data_lines"))
+def accepted_files(files: DataFrame) -> DataFrame:
+    """Those of the summarised files that become activities."""
+    return files.filter(F.col("activity_id").isNotNull() & F.col("start_date_time").isNotNull())
 
 
-def accepted_files(plt_lines: DataFrame,
-                   max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
-    """Track files that become activities."""
-    return track_files(plt_lines).filter(
-        F.col("activity_id").isNotNull() & (F.col("data_lines") <= max_points)
-        & F.col("start_date_time").isNotNull())
+def activities_of(files: DataFrame) -> DataFrame:
+    """One activity per accepted file, mode NULL, times in line order."""
+    return accepted_files(files).select(
+        F.col("activity_id").alias("id"), "user_id",
+        F.lit(None).cast("string").alias("transportation_mode"),
+        "start_date_time", "end_date_time")
 
 
 def build_activities(plt_lines: DataFrame,
                      max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
     """One activity per accepted track file, mode NULL, times in line order."""
-    return accepted_files(plt_lines, max_points).select(
-        F.col("activity_id").alias("id"), "user_id",
-        F.lit(None).cast("string").alias("transportation_mode"),
-        "start_date_time", "end_date_time")
+    return activities_of(summarised_files(track_lines(plt_lines, max_points)))
+
+
+def points_of(lines: DataFrame) -> DataFrame:
+    """Points of annotated lines, with their user and path; files with a failed line give none."""
+    return (lines.filter(F.col("points_ok") & F.col("full"))
+            .select("path", "user_id", "activity_id", "seq", "lat", "lon", "altitude",
+                    "date_days", "date_time"))
 
 
 def track_points(plt_lines: DataFrame,
                  max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
     """Points of accepted files without a failed line, with their user and path."""
-    return (annotated_track_lines(plt_lines, max_points)
-            .filter(F.col("points_ok") & F.col("full"))
-            .select("path", "user_id", "activity_id", "seq", "lat", "lon", "altitude",
-                    "date_days", "date_time"))
+    return points_of(annotated_track_lines(plt_lines, max_points))
 
 
 def build_trackpoints(plt_lines: DataFrame,
@@ -240,41 +257,47 @@ def build_users(user_dirs: DataFrame, labeled_ids: DataFrame) -> DataFrame:
                     F.coalesce(F.col("listed"), F.lit(False)).alias("has_labels")))
 
 
-def ingest_rejects(plt_lines: DataFrame, label_lines: DataFrame, labeled_ids: DataFrame,
-                   max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
-    """Every rejected file, skipped line and bad label line of a load.
+def rejects_of(files: DataFrame, oversized: DataFrame, label_lines: DataFrame,
+               labeled_ids: DataFrame) -> DataFrame:
+    """Every rejected file, skipped line and bad label line.
 
     Per track file the first applicable of bad_activity_id and
     too_many_points; otherwise one short_line or bad_timestamp per line, then
     no_timestamps when no time reads, else points_dropped when a line fails.
     """
-    lines = annotated_track_lines(plt_lines, max_points)
-    in_scope = F.col("activity_id").isNotNull() & (F.col("data_lines") <= max_points)
-    line_rejects = (lines.filter(in_scope & (F.col("short")
-                                             | (F.col("full") & F.col("date_time").isNull())))
-                    .select("path", "user_id", "stem", F.col("line_no").cast("int"),
-                            F.when(F.col("short"), "short_line").otherwise("bad_timestamp")
-                            .alias("reason")))
-    files = track_files(plt_lines)
-    file_reason = (F.when(F.col("activity_id").isNull(), "bad_activity_id")
-                   .when(F.col("data_lines") > max_points, "too_many_points")
+    no_line = F.lit(None).cast("int")
+    readable = F.col("activity_id").isNotNull()
+    file_reason = (F.when(~readable, "bad_activity_id")
                    .when(F.col("start_date_time").isNull(), "no_timestamps")
                    .when(F.col("failed_lines") > 0, "points_dropped"))
-    file_rejects = (files.withColumn("reason", file_reason)
-                    .filter(F.col("reason").isNotNull())
-                    .select("path", "user_id", "stem", F.lit(None).cast("int").alias("line_no"),
-                            "reason"))
+    of_file = F.when(file_reason.isNotNull(), F.array(F.struct(no_line.alias("line_no"),
+                                                               file_reason.alias("reason"))))
+    of_lines = F.when(readable, F.col("bad_lines"))
+    nothing = F.array().cast("array<struct<line_no:int,reason:string>>")
+    file_rejects = files.select("path", "user_id", "stem", F.inline(
+        F.concat(F.coalesce(of_lines, nothing), F.coalesce(of_file, nothing))))
+    named = with_track_names(oversized)
+    long_rejects = named.select("path", "user_id", "stem", no_line.alias("line_no"), F.when(
+        activity_id_of(F.col("user_id"), F.col("stem")).isNull(), "bad_activity_id")
+        .otherwise("too_many_points").alias("reason"))
     label_rejects = (parsed_label_lines(label_lines, labeled_ids)
                      .filter(F.col("start_date_time").isNull() | F.col("end_date_time").isNull())
                      .select("path", "user_id", F.lit(None).cast("string").alias("stem"),
                              F.col("line_no").cast("int"), F.lit("bad_label").alias("reason")))
-    return line_rejects.unionByName(file_rejects).unionByName(label_rejects)
+    return file_rejects.unionByName(long_rejects).unionByName(label_rejects)
+
+
+def ingest_rejects(plt_lines: DataFrame, label_lines: DataFrame, labeled_ids: DataFrame,
+                   max_points: int = C.MAX_POINTS_PER_ACTIVITY) -> DataFrame:
+    """Every rejected file, skipped line and bad label line of a load; see ``rejects_of``."""
+    return rejects_of(summarised_files(track_lines(plt_lines, max_points)),
+                      oversized_files(plt_lines, max_points), label_lines, labeled_ids)
 
 
 def late_files(plt_lines: DataFrame, max_delay_days: float = 30) -> DataFrame:
     """Activities whose file landed more than ``max_delay_days`` after it ended."""
     delay = F.timestamp_diff("SECOND", F.col("end_date_time"), F.col("modified"))
-    return (accepted_files(plt_lines)
+    return (accepted_files(summarised_files(track_lines(plt_lines)))
             .withColumn("delay_seconds", delay)
             .filter(F.col("delay_seconds") > F.lit(max_delay_days * 86400))
             .select("path", "user_id", "activity_id", "end_date_time", "modified",

@@ -22,7 +22,7 @@ from trackflow.operators.cleaning import corrected_times, judge_points
 from trackflow.operators.reconcile import POINT_VALUES, compare_points
 from trackflow.plans.versions import NewVersion
 from trackflow.session import new_work_dir
-from trackflow.sources.landing import parsed_label_lines, scan_mode_labels
+from trackflow.sources.landing import scan_mode_labels
 from trackflow.sources.tables import Landing, Store
 
 POINT_COLUMNS = ["id", "activity_id", "lat", "lon", "altitude", "date_days", "date_time"]
@@ -56,48 +56,13 @@ def build_from_landing(spark: SparkSession, landing: Landing, stage_dir: str,
     """Parse every track file once and stage what the load needs.
 
     The annotated lines (one shuffle by path) are written once; activities,
-    points and line rejects are then cheap reads of that staged table.
+    points and rejects are then cheap reads of that staged table.
     """
-    annotated = I.annotated_track_lines(landing.plt_lines, max_points)
-    staged = _write(annotated, f"{stage_dir}/track_lines")
-    timed_no = F.when(F.col("date_time").isNotNull(), F.col("line_no"))
-    files = (staged.groupBy("path")
-             .agg(F.first("user_id").alias("user_id"), F.first("stem").alias("stem"),
-                  F.first("activity_id").alias("activity_id"),
-                  F.first("data_lines").cast("int").alias("data_lines"),
-                  F.first("failed_lines").alias("failed_lines"),
-                  F.min_by("date_time", timed_no).alias("start_date_time"),
-                  F.max_by("date_time", timed_no).alias("end_date_time")))
-    files = _write(files, f"{stage_dir}/track_files")
-    accepted = files.filter(F.col("activity_id").isNotNull()
-                            & (F.col("data_lines") <= max_points)
-                            & F.col("start_date_time").isNotNull())
-    activities = accepted.select(F.col("activity_id").alias("id"), "user_id",
-                                 F.lit(None).cast("string").alias("transportation_mode"),
-                                 "start_date_time", "end_date_time")
-    points = (staged.filter(F.col("points_ok") & F.col("full"))
-              .select("user_id", "activity_id", "seq", "lat", "lon", "altitude",
-                      "date_days", "date_time"))
-    in_scope = F.col("activity_id").isNotNull() & (F.col("data_lines") <= max_points)
-    line_rejects = (staged.filter(in_scope & (F.col("short")
-                                              | (F.col("full") & F.col("date_time").isNull())))
-                    .select("path", "user_id", "stem", F.col("line_no").cast("int"),
-                            F.when(F.col("short"), "short_line").otherwise("bad_timestamp")
-                            .alias("reason")))
-    file_reason = (F.when(F.col("activity_id").isNull(), "bad_activity_id")
-                   .when(F.col("data_lines") > max_points, "too_many_points")
-                   .when(F.col("start_date_time").isNull(), "no_timestamps")
-                   .when(F.col("failed_lines") > 0, "points_dropped"))
-    file_rejects = (files.withColumn("reason", file_reason)
-                    .filter(F.col("reason").isNotNull())
-                    .select("path", "user_id", "stem", F.lit(None).cast("int").alias("line_no"),
-                            "reason"))
-    label_rejects = (parsed_label_lines(landing.label_lines, landing.labeled_ids)
-                     .filter(F.col("start_date_time").isNull() | F.col("end_date_time").isNull())
-                     .select("path", "user_id", F.lit(None).cast("string").alias("stem"),
-                             F.col("line_no").cast("int"), F.lit("bad_label").alias("reason")))
-    rejects = line_rejects.unionByName(file_rejects).unionByName(label_rejects)
-    return Built(activities=activities, points=points, rejects=rejects)
+    staged = _write(I.annotated_track_lines(landing.plt_lines, max_points), f"{stage_dir}/track_lines")
+    files = _write(I.summarised_files(staged), f"{stage_dir}/track_files")
+    oversized = I.oversized_files(landing.plt_lines, max_points)
+    return Built(activities=I.activities_of(files), points=I.points_of(staged).drop("path"),
+                 rejects=I.rejects_of(files, oversized, landing.label_lines, landing.labeled_ids))
 
 
 def _fail_on_duplicates(activities: DataFrame) -> None:
