@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from trackflow import constants as C
 from trackflow.operators import approx as AP
 from trackflow.operators import cleaning as CL
+from trackflow.operators import companions as CO
 from trackflow.operators import contacts as CT
 from trackflow.operators import ingest as I
 from trackflow.operators import places as PL
 from trackflow.operators import labels as LB
 from trackflow.operators import modes as MD
+from trackflow.operators import private as PR
 from trackflow.operators import profiles as P
 from trackflow.operators import quality as QA
 from trackflow.operators import questions as Q
 from trackflow.operators import reconcile as R
+from trackflow.operators import routes as RT
 from trackflow.operators import significant as SP
 from trackflow.operators import trip_time as TT
 from trackflow.plans import erase as ER
@@ -558,3 +561,23 @@ def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel time of every trip of the travel study, predicted from what is known at departure."""
     return TT.trip_time_model(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
                               read_stored_table(spark, tables_dir, C.TRIP_POINTS))
+
+
+def travelling_companions(spark: SparkSession, tables_dir: str, min_users: int = 2,
+                          min_hours: int = 2) -> DataFrame:
+    """Groups of the travel study that stay together for hours in a row, wherever they go."""
+    return CO.travelling_companions(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                                    read_stored_table(spark, tables_dir, C.TRIP_POINTS), min_users, min_hours)
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str, min_users: int = 3, min_cells: int = 3) -> DataFrame:
+    """Routes that many people of the travel study travel, as sequences of map cells."""
+    return RT.frequent_routes(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                              read_stored_table(spark, tables_dir, C.TRIP_POINTS), min_users, min_cells)
+
+
+def private_cell_counts(spark: SparkSession, tables_dir: str, epsilon: float = 1.0,
+                        max_cells: int = 10) -> DataFrame:
+    """Visitors per cell of the city, with noise that hides any single person."""
+    s = read_store(spark, tables_dir)
+    return PR.private_cell_counts(s.activities, s.points, epsilon, max_cells)
