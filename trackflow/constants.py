@@ -32,3 +32,7 @@ STORE_ACTIVITIES = "geo_activities"
 STORE_POINTS = "geo_points"
 TRIP_ACTIVITIES = "trip_activities"
 TRIP_POINTS = "trip_points"
+
+# Streams take files of any age: by default Spark skips those a week older than the newest one,
+# and exports often keep their files' original dates.
+MAX_FILE_AGE = "100000d"

@@ -24,6 +24,7 @@ from trackflow.operators import questions as Q
 from trackflow.operators import reconcile as R
 from trackflow.operators import routes as RT
 from trackflow.operators import significant as SP
+from trackflow.operators import similar as SM
 from trackflow.operators import trip_time as TT
 from trackflow.plans import erase as ER
 from trackflow.plans import load as LD
@@ -33,6 +34,7 @@ from trackflow.session import new_work_dir
 from trackflow.sources import landing as L
 from trackflow.sources.tables import (ACTIVITIES_SCHEMA, POINTS_SCHEMA, read_landing,
                                       read_store, read_table as read_stored_table, table_path)
+from trackflow.sources import track_files as TF
 from trackflow.sources.tree import read_landing_tree
 from trackflow.streaming import jobs as SJ
 from trackflow.streaming import zones as SZ
@@ -393,7 +395,8 @@ def approx_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema):
     """A table of ``tables_dir`` read as a file stream (the glob also matches a folder)."""
-    return spark.readStream.schema(schema).parquet(table_path(tables_dir, name) + "*")
+    return (spark.readStream.schema(schema).option("maxFileAge", C.MAX_FILE_AGE)
+            .parquet(table_path(tables_dir, name) + "*"))
 
 
 def stream_user_activity_counts(spark: SparkSession, tables_dir: str,
@@ -581,3 +584,20 @@ def private_cell_counts(spark: SparkSession, tables_dir: str, epsilon: float = 1
     """Visitors per cell of the city, with noise that hides any single person."""
     s = read_store(spark, tables_dir)
     return PR.private_cell_counts(s.activities, s.points, epsilon, max_cells)
+
+
+def read_track_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data line of the track files under a device-export folder, typed."""
+    return TF.read_track_files(spark, folder)
+
+
+def stream_track_files(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """The same rows, gathered by a stream that picks up files as they land."""
+    work = work_dir or new_work_dir(spark, "stream-track-files")
+    return SJ.stream_rows(spark, TF.stream_track_files(spark, folder), f"{work}/sink", f"{work}/checkpoint")
+
+
+def similar_trips(spark: SparkSession, tables_dir: str, max_m: float = 50.0) -> DataFrame:
+    """Pairs of trips of the travel study that follow nearly the same path from start to end."""
+    return SM.similar_trips(read_stored_table(spark, tables_dir, C.TRIP_ACTIVITIES),
+                            read_stored_table(spark, tables_dir, C.TRIP_POINTS), max_m)

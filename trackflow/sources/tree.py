@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trackflow.sources.tables import (FILE_LINES_SCHEMA, LABELED_IDS_SCHEMA, USER_DIRS_SCHEMA,
                                       Landing)
@@ -35,14 +36,14 @@ def _tree_path(file_path: Column) -> Column:
     return F.regexp_extract(decoded, r"/(Data/[^/]+/[^/]+(/[^/]+)?)$", 1)
 
 
-def file_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per raw line of every file matching ``pattern``.
+def file_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    """One row per raw line of every file matching ``pattern``, as a table or a stream.
 
     Columns path (below the root), user_dir, line_no, line and modified.  Lines
     are split on ``\\n`` only, so a CRLF file keeps its ``\\r``; one final line
     ending does not make an extra empty line, a second one does.
     """
-    files = spark.read.text(pattern, wholetext=True).select(
+    files = reader.text(pattern, wholetext=True).select(
         _tree_path(F.col("_metadata.file_path")).alias("path"),
         F.date_trunc("second", F.col("_metadata.file_modification_time"))
         .cast("timestamp_ntz").alias("modified"),
@@ -79,5 +80,5 @@ def read_landing_tree(spark: SparkSession, root: str) -> Landing:
     return Landing(
         user_dirs=list_user_dirs(spark, root),
         labeled_ids=labeled.select(*[F.col(f.name) for f in LABELED_IDS_SCHEMA.fields]),
-        plt_lines=file_lines(spark, f"{base}/Data/*/Trajectory/*").select(*typed),
-        label_lines=file_lines(spark, f"{base}/Data/*/labels.txt").select(*typed))
+        plt_lines=file_lines(spark.read, f"{base}/Data/*/Trajectory/*").select(*typed),
+        label_lines=file_lines(spark.read, f"{base}/Data/*/labels.txt").select(*typed))

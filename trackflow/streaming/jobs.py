@@ -67,6 +67,14 @@ def run_stream(query_writer, trigger: dict | None = None):
     return query_writer.trigger(**trigger).start()
 
 
+def stream_rows(spark: SparkSession, rows: DataFrame, sink: str, checkpoint: str,
+                trigger: dict | None = None) -> DataFrame:
+    """Keep the rows of a stream as they are, each once, and return all kept so far."""
+    run_stream(rows.writeStream.option("checkpointLocation", checkpoint)
+               .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)), trigger)
+    return read_sink(spark, sink, rows.schema).drop(BATCH)
+
+
 # -- running count of activities per user -------------------------------------------
 
 COUNTS_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
@@ -299,7 +307,7 @@ def stream_gap_alerts(spark: SparkSession, lines: DataFrame, sink: str, checkpoi
 
 def file_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None):
     """Raw landed-file rows as a stream from Parquet files at ``source`` (a folder or glob)."""
-    reader = spark.readStream.schema(FILE_LINES_SCHEMA)
+    reader = spark.readStream.schema(FILE_LINES_SCHEMA).option("maxFileAge", C.MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
