@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import DOCUMENTS
 from trackflow.llm import metric_join, mtree, simhash
@@ -40,6 +41,14 @@ def test_fingerprint_links_equal_brute_force(spark, max_bits):
     assert [found.get(i, i) for i in ids] == smallest_reachable(ids, linked)
 
 
+def test_fingerprints_are_never_gathered_with_their_cells(spark):
+    values = spark.range(2000).select(F.col("id").alias("head"), F.xxhash64("id").alias("fingerprint"))
+    points = simhash.crowded_points(values)
+    points.collect()  # joins are chosen anew while the query runs
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_with_odd_rows(documents, no_documents):
     found = {}
     for row in simhash.near_duplicates(documents).collect():

@@ -89,6 +89,19 @@ def _witnesses(bits: Column, counts: Column, cell: Column) -> Column:
     return F.when(cell == counts, F.array(bits)).otherwise(F.array(*flipped))
 
 
+def crowded_points(heads: DataFrame) -> DataFrame:
+    """Each fingerprint with its head, counts and every cell in reach that another one reaches too."""
+    points = (heads.withColumn("counts", _segment_counts(F.col("fingerprint")))
+              .withColumn("cell", F.explode(_cells(F.col("counts"))))
+              .filter(F.col("cell").isNotNull()))
+    crowded = (points.groupBy("cell")
+               .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+               .filter(F.col("low") != F.col("high")).select("cell"))
+    # sizes are judged before the cells are listed, up to 33 for each fingerprint, so neither side
+    # may be gathered on the driver for looking small
+    return points.hint("merge").join(crowded, "cell")
+
+
 def link_fingerprints(heads: DataFrame, max_bits: int) -> DataFrame:
     """Links between fingerprints at most ``max_bits`` (1 or 2) apart, enough to connect them.
 
@@ -97,13 +110,7 @@ def link_fingerprints(heads: DataFrame, max_bits: int) -> DataFrame:
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    points = (heads.withColumn("counts", _segment_counts(F.col("fingerprint")))
-              .withColumn("cell", F.explode(_cells(F.col("counts"))))
-              .filter(F.col("cell").isNotNull()))
-    crowded = (points.groupBy("cell")
-               .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-               .filter(F.col("low") != F.col("high")).select("cell"))
-    near = (points.join(crowded, "cell")
+    near = (crowded_points(heads)
             .select("head", "fingerprint", F.explode(_witnesses(
                 F.col("fingerprint"), F.col("counts"), F.col("cell"))).alias("witness"))
             .filter(F.col("witness").isNotNull()).checkpoint())
