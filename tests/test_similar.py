@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 
 from tests.conftest import rows
+from trackflow.operators import similar
 from trackflow.operators.similar import similar_trips, trip_paths, within_frechet
 from trackflow.sources.tables import read_table
 
@@ -44,6 +46,24 @@ def test_decision_equals_sampled_distance():
     assert 100 < sum(outcomes) < len(outcomes) - 100
 
 
+def test_pairs_of_any_length_are_checked_together(monkeypatch):
+    draw, pairs = np.random.default_rng(6), []
+    for size in draw.integers(2, 12, 600):
+        lats = 39.9 + np.cumsum(draw.normal(0, 0.0003, size))
+        lons = 116.4 + np.cumsum(draw.normal(0, 0.0003, size))
+        kept = np.unique([0, size - 1, *draw.integers(0, size, 6)])
+        pairs.append((lats, lons, lats[kept] + draw.normal(0, 0.0001), lons[kept]))
+    expected = []
+    for lats, lons, *other in pairs:
+        scale = 111_320 * np.array([math.cos(math.radians(lats[0])), 1])
+        expected.append(within_frechet(np.column_stack([lons, lats]) * scale, np.column_stack(other[::-1]) * scale, 30.0))
+    steps, free = [], similar._free
+    monkeypatch.setattr(similar, "_free", lambda *lines: steps.append(1) or free(*lines))
+    found = similar.same_paths(*[pd.Series(list(column)) for column in zip(*pairs)], 30.0)
+    assert found.tolist() == expected and 100 < sum(expected) < 500
+    assert len(steps) < len(pairs) / 4
+
+
 def test_similar_trips_of_the_travel_study(spark, sf001):
     activities, points = (read_table(spark, sf001, name) for name in ("trip_activities", "trip_points"))
     paths = sorted((r["activity_id"], np.column_stack([r["lons"], r["lats"]]))
