@@ -6,12 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import DOCUMENTS
 from trackflow.llm import packing, records
-from trackflow.llm.tokens import TextEncoder
+from trackflow.llm.tokens import TextEncoder, text_encoder, unencoded_slices
 from trackflow.session import new_work_dir
 
 
@@ -30,6 +31,14 @@ def test_word_wise_encoding_equals_whole_encoding(tokenizer):
             assert np.frombuffer(ids, "<u2").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_tasks_that_encode_nothing_forget_the_encoder(tokenizer):
+    text_encoder(tokenizer).encode(["words to remember"])
+    batch = pa.RecordBatch.from_pydict({"text": ["one", "two", None, "four"]})
+    parts = list(unencoded_slices([batch, batch], text_bytes=8))
+    assert text_encoder.cache_info().currsize == 0
+    assert [text for part in parts for text in part.column(0).to_pylist()] == 2 * ["one", "two", None, "four"]
+
+
 def test_records_round_trip(spark, documents, tokenizer):
     path = new_work_dir(spark, "test-records")
     records.write_token_records(documents, path, tokenizer, end_id=2, text_bytes_per_file=200)

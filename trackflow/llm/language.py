@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackflow.llm.tokens import slices
+from trackflow.llm.tokens import unencoded_slices
 
 BINS = 1 << 15  # n-grams are hashed into so many bins
 UNKNOWN = "und"
@@ -114,7 +114,7 @@ def train(documents: DataFrame, learn_from: Column, texts_per_language: int = 30
     ids = [row["doc_id"] for row in sample.select("doc_id").collect()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in unencoded_slices(batches):
             rows = np.packbits(presence_matrix(batch.column(2).to_pylist()) > 0, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(map(bytes, rows), pa.binary())],
@@ -138,7 +138,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     at = documents.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 1 << 18)):
+        for batch in unencoded_slices(batches, 1 << 18):
             names, scores = broadcast.value.predict(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackflow.llm.tokens import slices
+from trackflow.llm.tokens import unencoded_slices
 from trackflow.session import new_work_dir
 
 FIELD = "<*>"
@@ -57,7 +57,7 @@ def _document_lines(documents: DataFrame, min_words: int, leading_words: int) ->
     without a constant word are left out.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in unencoded_slices(batches):
             rows, marks, ends = [], [], [0]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen = set()
@@ -206,7 +206,7 @@ def drop_recurring_lines(documents: DataFrame, min_words: int = 5, leading_words
     at = documents.columns.index("text")
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in unencoded_slices(batches):
             texts, counts = [], []
             for text, gone in zip(batch.column(at).to_pylist(), batch.column(-1).to_pylist()):
                 old = new = text.split("\n") if gone and text is not None else None

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.graph import connected_components
-from trackflow.llm.tokens import slices
+from trackflow.llm.tokens import unencoded_slices
 from trackflow.session import checkpoint_root
 
 SEGMENTS, SEGMENT_BITS = 16, 4
@@ -53,7 +53,7 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
     """doc_id, text_key (a hash of the text) and fingerprint (signed 64-bit) of each document."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in unencoded_slices(batches):
             values = [fingerprint(text, shingle_words, seed) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(values, pa.int64())],

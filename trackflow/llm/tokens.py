@@ -154,7 +154,22 @@ def text_encoder(path: str) -> TextEncoder:
 
 
 def slices(batch, text_bytes: int = 1 << 20):
-    """Cut an Arrow batch into parts of about that size, so that few texts are Python objects at a time."""
+    """Cut an Arrow batch into parts of about that size, so that few texts are Python objects at a time.
+
+    Afterwards the memory of earlier batches, which Arrow would keep, is handed back.
+    """
     rows = max(1, text_bytes * batch.num_rows // max(1, batch.nbytes))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
+
+
+def unencoded_slices(batches, text_bytes: int = 1 << 20):
+    """The slices of all batches of a task that encodes nothing.
+
+    Its Python worker may have encoded texts before.  The encoder with its words
+    is forgotten first, as it would take memory from this task for nothing.
+    """
+    text_encoder.cache_clear()
+    for batch in batches:
+        yield from slices(batch, text_bytes)
